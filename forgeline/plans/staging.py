@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgeline.functions.casts import safe_long, safe_timestamp
-from forgeline.functions.json import json_scalar, parse_payload, unwrapped_text
+from forgeline.functions.json import json_scalar, unwrapped_text
 from forgeline.operators.dedup import latest_per_key, rank_within_key
 
 # Payload paths read by staging: (column, JSON path, type).
@@ -103,13 +103,17 @@ def extract_fields(raw: DataFrame, fields, keep_text: tuple[str, ...] = ()) -> D
 
     ``keep_text`` names fields whose untyped text is also kept, as
     ``<column>_text``, for rules that look at the raw value.
+
+    The payload is parsed once, in its own projection; the fields come out of
+    a one-row ``inline`` generator over that variant.  Filters on the fields
+    (such as "has a key") therefore stay above the generator instead of being
+    pushed into the scan, where they would parse every payload a second time.
     """
     parsed = with_payload(raw)
     v = F.col("payload")
-    cols = [F.col("repo_name"), F.col("ingested_at"), F.col("payload_text")]
-    cols += [typed_field(v, path, kind).alias(name) for name, path, kind in fields]
+    cols = [typed_field(v, path, kind).alias(name) for name, path, kind in fields]
     cols += [json_scalar(v, path).alias(f"{name}_text") for name, path, _ in fields if name in keep_text]
-    return parsed.select(*cols)
+    return parsed.select("repo_name", "ingested_at", "payload_text", F.inline(F.array(F.struct(*cols))))
 
 
 # ---------------------------------------------------------------- repositories
