@@ -33,22 +33,38 @@ def key_bucket(key: Column, buckets: int) -> Column:
 class KeyedTable:
     """A Parquet table at ``path`` keyed by ``key`` and bucketed for merges."""
 
-    def __init__(self, spark: SparkSession, path: str, key: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, path: str, key: str, buckets: int = DEFAULT_BUCKETS, schema=None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = key
         self.buckets = buckets
+        self._schema = None
+        if schema is not None:
+            self._schema = self._bucketed(spark.createDataFrame([], schema)).schema
+
+    def exists(self) -> bool:
+        """True when the table's folder exists."""
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.path)
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
 
     def _bucketed(self, df: DataFrame) -> DataFrame:
         return df.withColumn(BUCKET, key_bucket(F.col(self.key), self.buckets))
 
     def create(self, df: DataFrame) -> "KeyedTable":
         """Write ``df`` as the whole table, replacing anything there."""
-        self._bucketed(df).repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(self.path)
+        bucketed = self._bucketed(df)
+        self._schema = bucketed.schema
+        bucketed.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(self.path)
         return self
 
+    def _stored(self) -> DataFrame:
+        """The stored rows with their bucket column (schema known even when empty)."""
+        reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
+        return reader.parquet(self.path)
+
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).drop(BUCKET)
+        return self._stored().drop(BUCKET)
 
     def merge(self, upserts: DataFrame, deletes: DataFrame | None, scratch: str) -> "KeyedTable":
         """Replace or insert the rows of ``upserts`` and delete the keys in ``deletes``.
@@ -63,13 +79,13 @@ class KeyedTable:
         changed = self._bucketed(changed.distinct())
         touched = changed.select(BUCKET).distinct()
 
-        current = self.spark.read.parquet(self.path).join(touched, BUCKET, "left_semi")
+        current = self._stored().join(touched, BUCKET, "left_semi")
         kept = current.join(changed.select(self.key), self.key, "left_anti")
         merged = kept.select(*columns, BUCKET).unionByName(self._bucketed(upserts.select(*columns)))
 
         merged.write.mode("overwrite").parquet(scratch + "/rows")
         touched.write.mode("overwrite").parquet(scratch + "/buckets")
-        staged = self.spark.read.parquet(scratch + "/rows")
+        staged = self.spark.read.schema(merged.schema).parquet(scratch + "/rows")
         (
             staged.repartition(BUCKET).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

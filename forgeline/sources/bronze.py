@@ -43,6 +43,13 @@ class BronzeNamespace:
         return f"`{self.database}`.`{table}`"
 
     def table(self, name: str) -> DataFrame:
+        """The current contents of one log.
+
+        The table's file listing is refreshed first: appends made from a
+        streaming micro-batch run in the stream's own session and would not
+        otherwise be visible here.
+        """
+        self.spark.catalog.refreshTable(self.qualified(name))
         return self.spark.table(self.qualified(name))
 
     def append(self, table: str, batch: DataFrame) -> None:
