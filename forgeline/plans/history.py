@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from forgeline.functions.time import utc_date
 from forgeline.operators.dedup import latest_per_key
 from forgeline.plans.model_jobs import models_from
-from forgeline.plans.staging import REPOSITORY_ORDER, parse_commits, parse_pull_requests, parse_repositories
+from forgeline.plans.staging import parse_commits, parse_pull_requests, parse_repositories, repository_order
 from forgeline.sources.tables import Bronze
 
 LONG_MAX = 9_223_372_036_854_775_807
@@ -84,7 +84,7 @@ def repository_star_history_report(raw_repositories: DataFrame) -> DataFrame:
     parsed = parse_repositories(raw_repositories).withColumn("load_day", utc_date(F.col("ingested_at"))).withColumn(
         "has_id", F.col("repo_id").isNotNull()
     )
-    daily = latest_per_key(parsed, ["repo_name", "load_day", "has_id"], REPOSITORY_ORDER, keep=F.col("has_id"))
+    daily = latest_per_key(parsed, ["repo_name", "load_day", "has_id"], repository_order(), keep=F.col("has_id"))
     previous = F.lag("stars_count").over(Window.partitionBy("repo_name").orderBy("load_day"))
     return daily.select(
         "repo_name", "load_day", "repo_id", "stars_count", (F.col("stars_count") - previous).alias("stars_change")

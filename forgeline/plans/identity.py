@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from forgeline.operators.components import connected_components
 from forgeline.operators.dedup import latest_per_key
 from forgeline.plans.staging import (
-    COMMIT_ORDER,
+    commit_order,
     UNKNOWN_COMMIT_AUTHOR,
     UNKNOWN_PR_AUTHOR,
     parse_commits,
@@ -42,7 +42,7 @@ def identity_nodes_and_edges(raw_commits: DataFrame, raw_prs: DataFrame) -> tupl
     email and login.  PR side: each staged PR's login is a node.
     """
     winners = latest_per_key(
-        parse_commits(raw_commits), ["commit_sha"], COMMIT_ORDER, keep=F.col("commit_sha").isNotNull()
+        parse_commits(raw_commits), ["commit_sha"], commit_order(), keep=F.col("commit_sha").isNotNull()
     )
     per_commit = winners.select(
         _node("name", F.col("commit_author_name")).alias("a"),

@@ -18,7 +18,7 @@ from forgeline.operators.dedup import latest_per_key
 from forgeline.operators.merge import DEFAULT_BUCKETS, KeyedTable
 from forgeline.plans import marts
 from forgeline.plans.staging import (
-    REPOSITORY_ORDER,
+    repository_order,
     STG_REPOSITORIES_COLUMNS,
     parse_repositories,
     stg_commits,
@@ -61,7 +61,7 @@ def stg_pull_requests_as_of_job(spark: SparkSession, tables_dir: str, as_of=None
 def repository_changes(raw_repositories: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(upserts, deletes) from repository snapshots: the best snapshot per name,
     kept when it has a usable id, else its name is deleted."""
-    best = latest_per_key(parse_repositories(raw_repositories), ["repo_name"], REPOSITORY_ORDER)
+    best = latest_per_key(parse_repositories(raw_repositories), ["repo_name"], repository_order())
     upserts = best.where(F.col("repo_id").isNotNull()).select(
         *STG_REPOSITORIES_COLUMNS[:-1], F.col("ingested_at").alias("staged_at")
     )

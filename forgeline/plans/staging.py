@@ -126,7 +126,9 @@ def parse_repositories(raw: DataFrame) -> DataFrame:
     )
 
 
-REPOSITORY_ORDER = (F.col("ingested_at").desc(), F.col("updated_at").desc_nulls_last(), F.col("payload_text").asc())
+def repository_order() -> tuple[Column, ...]:
+    """Newest first: ``ingested_at`` desc, ``updated_at`` desc (NULLs last), payload text asc."""
+    return (F.col("ingested_at").desc(), F.col("updated_at").desc_nulls_last(), F.col("payload_text").asc())
 
 
 def stg_repositories(raw_repositories: DataFrame) -> DataFrame:
@@ -136,7 +138,7 @@ def stg_repositories(raw_repositories: DataFrame) -> DataFrame:
     never stands in for a newer broken one.
     """
     latest = latest_per_key(
-        parse_repositories(raw_repositories), ["repo_name"], REPOSITORY_ORDER, keep=F.col("repo_id").isNotNull()
+        parse_repositories(raw_repositories), ["repo_name"], repository_order(), keep=F.col("repo_id").isNotNull()
     )
     return latest.select(
         *STG_REPOSITORIES_COLUMNS[:-1], F.col("ingested_at").alias("staged_at")
@@ -153,13 +155,15 @@ def parse_commits(raw: DataFrame) -> DataFrame:
     )
 
 
-COMMIT_ORDER = (F.col("ingested_at").desc(), F.col("repo_name").asc(), F.col("payload_text").asc())
+def commit_order() -> tuple[Column, ...]:
+    """Newest first: ``ingested_at`` desc, ``repo_name`` asc, payload text asc."""
+    return (F.col("ingested_at").desc(), F.col("repo_name").asc(), F.col("payload_text").asc())
 
 
 def stg_commits(raw_commits: DataFrame) -> DataFrame:
     """Latest version of each commit sha across all repositories."""
     latest = latest_per_key(
-        parse_commits(raw_commits), ["commit_sha"], COMMIT_ORDER, keep=F.col("commit_sha").isNotNull()
+        parse_commits(raw_commits), ["commit_sha"], commit_order(), keep=F.col("commit_sha").isNotNull()
     )
     return latest.select(*STG_COMMITS_COLUMNS[:-1], F.col("ingested_at").alias("staged_at"))
 
@@ -178,18 +182,20 @@ def parse_pull_requests(raw: DataFrame) -> DataFrame:
     ).withColumn("is_merged", F.col("merged_at_text").isNotNull())
 
 
-PULL_REQUEST_ORDER = (
-    F.col("ingested_at").desc(),
-    F.col("updated_at").desc_nulls_last(),
-    F.col("repo_name").asc(),
-    F.col("payload_text").asc(),
-)
+def pull_request_order() -> tuple[Column, ...]:
+    """Newest first: ``ingested_at`` desc, ``updated_at`` desc (NULLs last), ``repo_name`` asc, payload text asc."""
+    return (
+        F.col("ingested_at").desc(),
+        F.col("updated_at").desc_nulls_last(),
+        F.col("repo_name").asc(),
+        F.col("payload_text").asc(),
+    )
 
 
 def stg_pull_requests(raw_pull_requests: DataFrame) -> DataFrame:
     """Latest version of each numeric PR id across all repositories."""
     latest = latest_per_key(
-        parse_pull_requests(raw_pull_requests), ["pr_id"], PULL_REQUEST_ORDER, keep=F.col("pr_id").isNotNull()
+        parse_pull_requests(raw_pull_requests), ["pr_id"], pull_request_order(), keep=F.col("pr_id").isNotNull()
     )
     return latest.select(*STG_PULL_REQUESTS_COLUMNS[:-1], F.col("ingested_at").alias("staged_at"))
 
@@ -197,4 +203,4 @@ def stg_pull_requests(raw_pull_requests: DataFrame) -> DataFrame:
 def ranked_pull_requests(raw_pull_requests: DataFrame) -> DataFrame:
     """Keyed PR rows with their rank among the versions of the same id."""
     keyed = parse_pull_requests(raw_pull_requests).where(F.col("pr_id").isNotNull())
-    return rank_within_key(keyed, ["pr_id"], PULL_REQUEST_ORDER)
+    return rank_within_key(keyed, ["pr_id"], pull_request_order())

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from forgeline.operators.dedup import latest_per_key
 from forgeline.operators.merge import DEFAULT_BUCKETS, KeyedTable
 from forgeline.plans.landing_jobs import bronze_rows
-from forgeline.plans.staging import COMMIT_ORDER, STG_COMMITS_COLUMNS, parse_commits, parse_pull_requests
+from forgeline.plans.staging import STG_COMMITS_COLUMNS, commit_order, parse_commits, parse_pull_requests
 from forgeline.session import configure, run_folder
 from forgeline.sources.bronze import BronzeNamespace, bronze_envelope, landed_records
 from forgeline.sources.tables import BRONZE_TABLES, ENTITIES, LANDED_COLUMNS, TABLE_OF_ENTITY
@@ -126,13 +126,13 @@ def merge_commit_batch(spark: SparkSession, table: KeyedTable, batch: DataFrame,
     wins under the staging order, whatever order the rows arrived in.
     """
     parsed = parse_commits(batch).where(F.col("commit_sha").isNotNull())
-    incoming = latest_per_key(parsed, ["commit_sha"], COMMIT_ORDER).select(
+    incoming = latest_per_key(parsed, ["commit_sha"], commit_order()).select(
         *STG_COMMITS_COLUMNS[:-1], "ingested_at", "payload_text"
     )
     stored = table.read().join(incoming.select("commit_sha"), "commit_sha", "left_semi").select(
         *STG_COMMITS_COLUMNS[:-1], F.col("staged_at").alias("ingested_at"), F.col(ORDER_TEXT).alias("payload_text")
     )
-    winners = latest_per_key(incoming.unionByName(stored), ["commit_sha"], COMMIT_ORDER)
+    winners = latest_per_key(incoming.unionByName(stored), ["commit_sha"], commit_order())
     table.merge(
         winners.select(*STG_COMMITS_COLUMNS[:-1], F.col("ingested_at").alias("staged_at"),
                        F.col("payload_text").alias(ORDER_TEXT)),
