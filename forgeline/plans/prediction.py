@@ -2,11 +2,15 @@
 
 A logistic regression learns, from PRs closed before a cutoff, which ones got
 merged, and scores every open PR with a merge probability.  Features use only
-what is known when a PR is opened: repository, author, title words, PR
-number and creation time.  Categorical values and title words are hashed into
-a fixed-size vector (feature hashing), so no vocabulary is collected on the
-driver and the model size does not grow with the number of authors or
-repositories.  Training runs as Spark ML's distributed optimisation.
+what is known when a PR is opened.  By default they are the title's words and
+its leading word (the conventional-commit type such as ``fix`` or ``perf``):
+on held-out PRs, repository, author and creation time carried no signal of
+their own and made the model overfit, so they are opt-in
+(``categorical=ALL_CATEGORICAL``).  Categorical values and title words are
+hashed into a fixed-size vector (feature hashing), so no vocabulary is
+collected on the driver and the model size does not grow with the number of
+authors or repositories.  Training runs as Spark ML's distributed
+optimisation.
 
 The held-out check scores PRs closed on or after the cutoff the same way and
 reports the area under the ROC curve and the mean predicted probability
@@ -33,6 +37,9 @@ log = logging.getLogger(__name__)
 
 HASHED_FEATURES = 1 << 14
 TITLE_FEATURES = 1 << 12
+# Categorical inputs: the default set, and every allowed one.
+DEFAULT_CATEGORICAL = ("f_title_head",)
+ALL_CATEGORICAL = ("f_repo", "f_author", "f_title_head", "f_hour", "f_weekday")
 
 
 def prediction_features(fct_prs: DataFrame) -> DataFrame:
@@ -52,15 +59,11 @@ def prediction_features(fct_prs: DataFrame) -> DataFrame:
     )
 
 
-def merge_pipeline() -> Pipeline:
+def merge_pipeline(categorical=DEFAULT_CATEGORICAL) -> Pipeline:
     tokens = RegexTokenizer(inputCol="f_title", outputCol="title_tokens", pattern=r"\W+", toLowercase=True)
     title = HashingTF(inputCol="title_tokens", outputCol="title_vec", numFeatures=TITLE_FEATURES)
-    hashed = FeatureHasher(
-        inputCols=["f_repo", "f_author", "f_title_head", "f_hour", "f_weekday"],
-        outputCol="cat_vec",
-        numFeatures=HASHED_FEATURES,
-    )
-    assemble = VectorAssembler(inputCols=["title_vec", "cat_vec", "f_number"], outputCol="features")
+    hashed = FeatureHasher(inputCols=list(categorical), outputCol="cat_vec", numFeatures=HASHED_FEATURES)
+    assemble = VectorAssembler(inputCols=["title_vec", "cat_vec"], outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.02, maxIter=100)
     return Pipeline(stages=[tokens, title, hashed, assemble, model])
 
@@ -109,10 +112,10 @@ def default_cutoff(fct_prs: DataFrame):
     return fct_prs.sparkSession.range(1).select(F.timestamp_micros(F.lit(micros)).alias("t")).first()["t"]
 
 
-def pr_merge_prediction(fct_prs: DataFrame, cutoff) -> tuple[DataFrame, PipelineModel]:
+def pr_merge_prediction(fct_prs: DataFrame, cutoff, categorical=DEFAULT_CATEGORICAL) -> tuple[DataFrame, PipelineModel]:
     """Scores for every open PR, and the fitted model."""
     features = prediction_features(fct_prs)
-    model = merge_pipeline().fit(training_rows(features, cutoff))
+    model = merge_pipeline(categorical).fit(training_rows(features, cutoff))
     scores = merge_probability(model, features.where(F.col("state") == "open")).select("pr_id", "merge_probability")
     return scores, model
 
