@@ -166,7 +166,7 @@ def table_inventory_report(spark: SparkSession, database: str) -> DataFrame:
     tables = sorted(t.name for t in spark.catalog.listTables(database))
     column_rows = []
     for table in tables:
-        for position, column in enumerate(spark.catalog.listColumns(table, database), start=1):
+        for position, column in enumerate(spark.catalog.listColumns(f"`{database}`.`{table}`"), start=1):
             column_rows.append((table, position, column.name, column.dataType, bool(column.nullable)))
     columns = spark.createDataFrame(
         column_rows, "table_name string, position long, column_name string, data_type string, nullable boolean"

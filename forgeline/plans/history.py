@@ -98,8 +98,17 @@ def pull_request_state_history_report(raw_prs: DataFrame) -> DataFrame:
     first), ``repo_name``, payload text.  A new run starts where the pair
     changes (NULLs compare equal); a running sum of those change marks numbers
     the runs.
+
+    Identical snapshots (the same row loaded more than once) sit next to each
+    other in that order and never start a run, so they are first collapsed
+    into one weighted row by a partial aggregation.  The per-PR window then
+    sees at most one row per distinct version, however often a hot PR was
+    re-fetched.
     """
     keyed = parse_pull_requests(raw_prs).where(F.col("pr_id").isNotNull())
+    versions = keyed.groupBy(
+        "pr_id", "ingested_at", "updated_at", "repo_name", "payload_text", "state", "is_merged"
+    ).agg(F.count(F.lit(1)).alias("copies"))
     order = Window.partitionBy("pr_id").orderBy(
         F.col("ingested_at").asc(), F.col("updated_at").asc_nulls_first(),
         F.col("repo_name").asc(), F.col("payload_text").asc(),
@@ -108,8 +117,7 @@ def pull_request_state_history_report(raw_prs: DataFrame) -> DataFrame:
     prev_merged = F.lag("is_merged").over(order)
     first = F.row_number().over(order) == 1
     changed = first | ~(F.col("state").eqNullSafe(prev_state) & F.col("is_merged").eqNullSafe(prev_merged))
-    marked = keyed.select("pr_id", "state", "is_merged", "ingested_at", "updated_at", "repo_name", "payload_text",
-                          changed.cast("int").alias("starts_run"))
+    marked = versions.withColumn("starts_run", changed.cast("int"))
     numbered = marked.withColumn(
         "seq", F.sum("starts_run").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("long")
     )
@@ -118,7 +126,7 @@ def pull_request_state_history_report(raw_prs: DataFrame) -> DataFrame:
         F.first("is_merged").alias("is_merged"),
         F.min("ingested_at").alias("first_seen_at"),
         F.max("ingested_at").alias("last_seen_at"),
-        F.count(F.lit(1)).alias("snapshots"),
+        F.sum("copies").alias("snapshots"),
     )
 
 
