@@ -32,11 +32,14 @@ def safe_timestamp(text: Column) -> Column:
 
     Impossible dates such as month 13 also give NULL.  Text without an offset
     gets an explicit 'Z', so the result never depends on the session time zone.
+    One regular-expression match validates the text; the common 'Z' suffix is
+    recognised without a second one.
     """
-    has_zone = text.rlike(r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$") & text.rlike(r"[T ][0-9]{2}:")
-    with_zone = F.when(has_zone, text).otherwise(
-        F.when(text.rlike(r"[T ]"), F.concat(text, F.lit("Z"))).otherwise(
-            F.concat(text, F.lit("T00:00:00Z"))
-        )
+    has_time = F.instr(text, ":") > 0
+    has_zone = has_time & (text.endswith("Z") | text.rlike(r"[+-][0-9]{2}(:?[0-9]{2})?$"))
+    with_zone = (
+        F.when(has_zone, text)
+        .when(has_time, F.concat(text, F.lit("Z")))
+        .otherwise(F.concat(text, F.lit("T00:00:00Z")))
     )
     return F.when(text.rlike(TIMESTAMP_PATTERN), with_zone.try_cast("timestamp"))

@@ -84,7 +84,11 @@ STG_PULL_REQUESTS_COLUMNS = (
 
 def typed_field(v: Column, path: str, kind: str) -> Column:
     """A payload field under the staging rules for its type."""
-    text = json_scalar(v, path)
+    return typed_text(json_scalar(v, path), kind)
+
+
+def typed_text(text: Column, kind: str) -> Column:
+    """Field text converted under the staging rule for its type."""
     if kind == "long":
         return safe_long(text)
     if kind == "timestamp":
@@ -104,16 +108,29 @@ def extract_fields(raw: DataFrame, fields, keep_text: tuple[str, ...] = ()) -> D
     ``keep_text`` names fields whose untyped text is also kept, as
     ``<column>_text``, for rules that look at the raw value.
 
-    The payload is parsed once, in its own projection; the fields come out of
-    a one-row ``inline`` generator over that variant.  Filters on the fields
-    (such as "has a key") therefore stay above the generator instead of being
-    pushed into the scan, where they would parse every payload a second time.
+    Three projections and a generator: the payload is parsed once; each
+    field's text is extracted once; the texts are converted to their types
+    (the conversions refer to a text several times, so it must already be a
+    column rather than an expression recomputed in every branch).  The
+    finished columns then pass through a one-row ``inline`` generator, so
+    filters on them (such as "has a key") stay above it instead of being
+    pushed into the scan, where they would parse every payload again.
     """
     parsed = with_payload(raw)
     v = F.col("payload")
-    cols = [typed_field(v, path, kind).alias(name) for name, path, kind in fields]
-    cols += [json_scalar(v, path).alias(f"{name}_text") for name, path, _ in fields if name in keep_text]
-    return parsed.select("repo_name", "ingested_at", "payload_text", F.inline(F.array(F.struct(*cols))))
+    texts = parsed.select(
+        "repo_name", "ingested_at", "payload_text",
+        *[json_scalar(v, path).alias(f"{name}_text") for name, path, _ in fields],
+    )
+    names = [name for name, _, _ in fields] + [f"{name}_text" for name, _, _ in fields if name in keep_text]
+    typed = texts.select(
+        "repo_name", "ingested_at", "payload_text",
+        *[typed_text(F.col(f"{name}_text"), kind).alias(name) for name, _, kind in fields],
+        *[F.col(f"{name}_text") for name, _, _ in fields if name in keep_text],
+    )
+    return typed.select(
+        "repo_name", "ingested_at", "payload_text", F.inline(F.array(F.struct(*[F.col(n) for n in names])))
+    )
 
 
 # ---------------------------------------------------------------- repositories
