@@ -25,6 +25,7 @@ from forgeline.plans.staging import (
     stg_pull_requests,
     stg_repositories,
 )
+from forgeline.session import ensure_checkpoint_dir
 from forgeline.sources.tables import Bronze
 
 DIM_REPOSITORIES_COLUMNS = (
@@ -241,26 +242,36 @@ def mart_repository_overview(dim_repos: DataFrame, fct_commits_df: DataFrame, fc
 class Models:
     """The eight models over one set of bronze logs, built lazily.
 
-    Each property is a DataFrame; nothing runs until an action.  Models that
-    read the same staging model share its plan, and Spark reuses the shared
-    exchanges within one query.
+    Each property is a DataFrame; nothing runs until an action.  A query that
+    reads a staging model several times (the mart reads staged repositories
+    for the dimension and for both fact lookups) would parse its payloads once
+    per read, because the reads prune different columns.  Staging models named
+    in ``reuse`` are therefore checkpointed to the cluster's checkpoint folder
+    when first used, so every later read scans the checkpoint instead.
     """
 
-    def __init__(self, bronze: Bronze, as_of=None):
+    def __init__(self, bronze: Bronze, as_of=None, reuse: tuple[str, ...] = ()):
         self.bronze = bronze
         self.as_of = as_of
+        self.reuse = frozenset(reuse)
+
+    def _staged(self, name: str, df: DataFrame) -> DataFrame:
+        if name not in self.reuse:
+            return df
+        ensure_checkpoint_dir(df.sparkSession)
+        return df.checkpoint()
 
     @cached_property
     def stg_repositories(self) -> DataFrame:
-        return stg_repositories(self.bronze.raw_repositories)
+        return self._staged("stg_repositories", stg_repositories(self.bronze.raw_repositories))
 
     @cached_property
     def stg_commits(self) -> DataFrame:
-        return stg_commits(self.bronze.raw_commits)
+        return self._staged("stg_commits", stg_commits(self.bronze.raw_commits))
 
     @cached_property
     def stg_pull_requests(self) -> DataFrame:
-        return stg_pull_requests(self.bronze.raw_pull_requests)
+        return self._staged("stg_pull_requests", stg_pull_requests(self.bronze.raw_pull_requests))
 
     @cached_property
     def dim_repositories(self) -> DataFrame:
@@ -288,6 +299,10 @@ class Models:
         return getattr(self, name)
 
 
+# Staging models read more than once by the mart and by the model checks.
+MART_REUSE = ("stg_repositories",)
+ALL_STAGING = ("stg_repositories", "stg_commits", "stg_pull_requests")
+
 # Build order: every model after the models it reads.
 MODEL_NAMES = (
     "stg_repositories",

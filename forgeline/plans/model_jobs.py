@@ -8,13 +8,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forgeline.plans.marts import Models
+from forgeline.plans.marts import MART_REUSE, Models
 from forgeline.sources.tables import Bronze
 
 
-def models_from(spark: SparkSession, tables_dir: str, as_of=None) -> Models:
-    """The model set over the bronze logs in ``tables_dir``."""
-    return Models(Bronze.read(spark, tables_dir), as_of)
+def models_from(spark: SparkSession, tables_dir: str, as_of=None, reuse: tuple[str, ...] = ()) -> Models:
+    """The model set over the bronze logs in ``tables_dir``; ``reuse`` names staging
+    models to checkpoint because the job reads them more than once."""
+    return Models(Bronze.read(spark, tables_dir), as_of, reuse)
 
 
 def stg_repositories_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,4 +47,4 @@ def fct_pull_requests_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mart_repository_overview_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    return models_from(spark, tables_dir, as_of).mart_repository_overview
+    return models_from(spark, tables_dir, as_of, reuse=MART_REUSE).mart_repository_overview

@@ -30,7 +30,7 @@ from forgeline.operators.quality import (
     check_relationships,
     check_unique,
 )
-from forgeline.plans.marts import Models
+from forgeline.plans.marts import ALL_STAGING, MART_REUSE, Models
 from forgeline.plans.model_jobs import models_from
 
 # (model, column) pairs declared unique.
@@ -173,11 +173,11 @@ def _lookup(models: Models) -> ModelLookup:
 
 
 def dq_unique_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dq_unique_report(_lookup(models_from(spark, tables_dir)))
+    return dq_unique_report(_lookup(models_from(spark, tables_dir, reuse=ALL_STAGING)))
 
 
 def dq_not_null_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dq_not_null_report(_lookup(models_from(spark, tables_dir)))
+    return dq_not_null_report(_lookup(models_from(spark, tables_dir, reuse=ALL_STAGING)))
 
 
 def dq_accepted_values_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -185,4 +185,4 @@ def dq_accepted_values_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dq_relationships_job(spark: SparkSession, tables_dir: str, parent_filter: Column | None = None) -> DataFrame:
-    return dq_relationships_report(_lookup(models_from(spark, tables_dir)), parent_filter)
+    return dq_relationships_report(_lookup(models_from(spark, tables_dir, reuse=MART_REUSE)), parent_filter)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from forgeline.functions.text import fold_name, surrogate_key
 from forgeline.functions.time import month_start, utc_date, week_start, whole_hours_between
 from forgeline.operators.ranking import competition_rank
-from forgeline.plans.marts import Models
+from forgeline.plans.marts import MART_REUSE, Models
 from forgeline.plans.model_jobs import models_from
 from forgeline.plans.staging import UNKNOWN_COMMIT_AUTHOR, UNKNOWN_PR_AUTHOR
 
@@ -270,23 +270,23 @@ def latest_load_time(models: Models):
 # ------------------------------------------------------------------------ jobs
 
 def audit_gold_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return audit_gold_report(models_from(spark, tables_dir).mart_repository_overview)
+    return audit_gold_report(models_from(spark, tables_dir, reuse=MART_REUSE).mart_repository_overview)
 
 
 def repository_comparison_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return repository_comparison_report(models_from(spark, tables_dir).mart_repository_overview)
+    return repository_comparison_report(models_from(spark, tables_dir, reuse=MART_REUSE).mart_repository_overview)
 
 
 def pr_lead_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pr_lead_time_report(models_from(spark, tables_dir).mart_repository_overview)
+    return pr_lead_time_report(models_from(spark, tables_dir, reuse=MART_REUSE).mart_repository_overview)
 
 
 def language_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return language_summary_report(models_from(spark, tables_dir).mart_repository_overview)
+    return language_summary_report(models_from(spark, tables_dir, reuse=MART_REUSE).mart_repository_overview)
 
 
 def owner_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return owner_summary_report(models_from(spark, tables_dir).mart_repository_overview)
+    return owner_summary_report(models_from(spark, tables_dir, reuse=MART_REUSE).mart_repository_overview)
 
 
 def contributor_activity_job(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
@@ -302,7 +302,7 @@ def commits_with_author_id_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def author_repo_contributions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    models = models_from(spark, tables_dir)
+    models = models_from(spark, tables_dir, reuse=MART_REUSE)
     return author_repo_contributions_report(models.fct_commits, models.fct_pull_requests)
 
 
@@ -327,7 +327,7 @@ def new_contributors_monthly_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def orphan_facts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    models = models_from(spark, tables_dir)
+    models = models_from(spark, tables_dir, reuse=MART_REUSE)
     return orphan_facts_report(models.fct_commits, models.fct_pull_requests)
 
 
