@@ -8,6 +8,7 @@ DataFrame.
 from __future__ import annotations
 
 from forgeline.plans import (
+    activity,
     approx,
     build,
     history,
@@ -106,4 +107,7 @@ JOBS = {
     "approx_daily_active_authors": approx.approx_daily_active_authors_job,
     "approx_resolution_quantiles": approx.approx_resolution_quantiles_job,
     "pr_merge_prediction": prediction.pr_merge_prediction_job,
+    # activity views
+    "bot_activity_share": activity.bot_activity_share_job,
+    "repository_rename_history": activity.repository_rename_history_job,
 }
