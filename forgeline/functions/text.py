@@ -27,9 +27,9 @@ def truncate_value(text: Column, n: int = PREVIEW_WIDTH, marker: str = TRUNCATIO
 
 
 def fold_name(name: Column) -> Column:
-    """Name without surrounding white space, in lower case.
+    """Name without surrounding white space (any Unicode white space), in lower case.
 
     Lower-casing uses the Unicode default mapping of the JVM, without any
     other normalisation.
     """
-    return F.lower(F.regexp_replace(name, r"^\s+|\s+$", ""))
+    return F.lower(F.regexp_replace(name, r"(?U)^\s+|\s+$", ""))

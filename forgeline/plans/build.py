@@ -43,8 +43,15 @@ class ModelStore:
     def qualified(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"
 
-    def publish(self, name: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` as table ``name``, replacing any earlier version, and return the table."""
+    def publish(self, name: str, df: DataFrame, kind: str = "table") -> DataFrame:
+        """Expose ``df`` as model ``name`` and return what readers will see.
+
+        ``kind="table"`` writes a fully replaced Parquet table; ``kind="view"``
+        registers a temporary view that recomputes from its inputs when read.
+        """
+        if kind == "view":
+            df.createOrReplaceTempView(name)
+            return self.spark.table(name)
         df.write.mode("overwrite").format("parquet").saveAsTable(self.qualified(name))
         return self.table(name)
 
@@ -57,13 +64,21 @@ def fresh_store(spark: SparkSession, job: str) -> ModelStore:
     return ModelStore(spark, "models_" + folder.rsplit("-", 1)[-1], folder + "/models.db").ensure()
 
 
-def publish_models(bronze: Bronze, store: ModelStore, as_of=None) -> dict[str, DataFrame]:
-    """Build and publish all eight models, each from the published models it reads."""
+def publish_models(bronze: Bronze, store: ModelStore, as_of=None, staging_kind: str = "table") -> dict[str, DataFrame]:
+    """Build and publish all eight models, each from the published models it reads.
+
+    Staging is published as tables by default (it feeds several models, so
+    writing it once avoids parsing payloads again); ``staging_kind="view"``
+    publishes it as views instead.  Dimensions, facts and the mart are always
+    fully replaced tables.
+    """
     store.ensure()
     out: dict[str, DataFrame] = {}
-    out["stg_repositories"] = store.publish("stg_repositories", stg_repositories(bronze.raw_repositories))
-    out["stg_commits"] = store.publish("stg_commits", stg_commits(bronze.raw_commits))
-    out["stg_pull_requests"] = store.publish("stg_pull_requests", stg_pull_requests(bronze.raw_pull_requests))
+    out["stg_repositories"] = store.publish(
+        "stg_repositories", stg_repositories(bronze.raw_repositories), staging_kind)
+    out["stg_commits"] = store.publish("stg_commits", stg_commits(bronze.raw_commits), staging_kind)
+    out["stg_pull_requests"] = store.publish(
+        "stg_pull_requests", stg_pull_requests(bronze.raw_pull_requests), staging_kind)
     out["dim_repositories"] = store.publish("dim_repositories", marts.dim_repositories(out["stg_repositories"]))
     out["dim_authors"] = store.publish(
         "dim_authors", marts.dim_authors(out["stg_commits"], out["stg_pull_requests"], as_of)
@@ -163,7 +178,8 @@ def restart_load(spark: SparkSession, base: Bronze, namespace: BronzeNamespace,
 
 def table_inventory_report(spark: SparkSession, database: str) -> DataFrame:
     """Every table of ``database`` with its columns in order and its row count."""
-    tables = sorted(t.name for t in spark.catalog.listTables(database))
+    # listTables also returns the session's temporary views; they belong to no namespace.
+    tables = sorted(t.name for t in spark.catalog.listTables(database) if not t.isTemporary)
     column_rows = []
     for table in tables:
         for position, column in enumerate(spark.catalog.listColumns(f"`{database}`.`{table}`"), start=1):

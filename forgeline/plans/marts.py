@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from forgeline.functions.text import surrogate_key
 from forgeline.functions.time import utc_date, utc_day_of_week, utc_hour, whole_hours_between
+from forgeline.operators.joins import exclude_sentinel, lookup_dimension_key, merge_identities
 from forgeline.plans.staging import (
     UNKNOWN_COMMIT_AUTHOR,
     UNKNOWN_PR_AUTHOR,
@@ -58,11 +59,6 @@ def build_stamp(as_of=None) -> Column:
     return F.lit(as_of).cast("timestamp")
 
 
-def lookup_dimension_key(fact: DataFrame, dim: DataFrame, on: str, key: str) -> DataFrame:
-    """Left join that adds ``dim.key`` to each fact row by ``on``; orphans keep a NULL key."""
-    return fact.join(dim.select(on, key), on, "left")
-
-
 def rounded_mean(total: Column, count: Column, digits: int = 2) -> Column:
     """``total / count`` rounded half away from zero, computed exactly in integers.
 
@@ -90,7 +86,7 @@ def dim_authors(stg_commits_df: DataFrame, stg_prs_df: DataFrame, as_of=None) ->
     shrink map-side), then the two sides meet in a full outer join.
     """
     commit_side = (
-        stg_commits_df.where(F.col("author_name").isNotNull() & (F.col("author_name") != UNKNOWN_COMMIT_AUTHOR))
+        exclude_sentinel(stg_commits_df, "author_name", UNKNOWN_COMMIT_AUTHOR)
         .groupBy("author_name")
         .agg(
             F.max("author_email").alias("author_email"),
@@ -100,7 +96,7 @@ def dim_authors(stg_commits_df: DataFrame, stg_prs_df: DataFrame, as_of=None) ->
         )
     )
     pr_side = (
-        stg_prs_df.where(F.col("author_username").isNotNull() & (F.col("author_username") != UNKNOWN_PR_AUTHOR))
+        exclude_sentinel(stg_prs_df, "author_username", UNKNOWN_PR_AUTHOR)
         .groupBy(F.col("author_username").alias("author_name"))
         .agg(
             F.count(F.lit(1)).alias("total_prs"),
@@ -108,7 +104,7 @@ def dim_authors(stg_commits_df: DataFrame, stg_prs_df: DataFrame, as_of=None) ->
             F.max("created_at").alias("last_pr_at"),
         )
     )
-    merged = commit_side.join(pr_side, "author_name", "full")
+    merged = merge_identities(commit_side, pr_side, "author_name")
     commits = F.coalesce("total_commits", F.lit(0)).cast("long")
     prs = F.coalesce("total_prs", F.lit(0)).cast("long")
     return merged.select(

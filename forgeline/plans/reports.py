@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from forgeline.functions.text import fold_name, surrogate_key
 from forgeline.functions.time import month_start, utc_date, week_start, whole_hours_between
+from forgeline.operators.joins import exclude_sentinel
 from forgeline.operators.ranking import competition_rank
 from forgeline.plans.marts import MART_REUSE, Models
 from forgeline.plans.model_jobs import models_from
@@ -121,12 +122,12 @@ def commits_with_author_id_report(fct_commits: DataFrame) -> DataFrame:
 def author_repo_contributions_report(fct_commits: DataFrame, fct_prs: DataFrame) -> DataFrame:
     """Commits and PRs per contributor name and repository, 0 when none."""
     commits = (
-        fct_commits.where(F.col("author_name").isNotNull() & (F.col("author_name") != UNKNOWN_COMMIT_AUTHOR))
+        exclude_sentinel(fct_commits, "author_name", UNKNOWN_COMMIT_AUTHOR)
         .groupBy("author_name", "repo_name")
         .agg(F.count(F.lit(1)).alias("commits"))
     )
     prs = (
-        fct_prs.where(F.col("author_username").isNotNull() & (F.col("author_username") != UNKNOWN_PR_AUTHOR))
+        exclude_sentinel(fct_prs, "author_username", UNKNOWN_PR_AUTHOR)
         .groupBy(F.col("author_username").alias("author_name"), "repo_name")
         .agg(F.count(F.lit(1)).alias("prs"))
     )
