@@ -37,8 +37,8 @@ def test_order_and_partitioning_do_not_change_staging(bronze):
 
 def test_loading_twice_changes_only_staged_at(spark, sf001, tmp_path):
     docs = read_landed(spark, sf001)
-    once = BronzeNamespace(spark, "load_once", str(tmp_path / "once.db"))
-    twice = BronzeNamespace(spark, "load_twice", str(tmp_path / "twice.db"))
+    once = BronzeNamespace(spark, "reload_property_once", str(tmp_path / "once.db"))
+    twice = BronzeNamespace(spark, "reload_property_twice", str(tmp_path / "twice.db"))
     load_landed(once, docs, dt.datetime(2024, 7, 2))
     load_landed(twice, docs, dt.datetime(2024, 7, 2))
     load_landed(twice, docs, dt.datetime(2024, 7, 3))
