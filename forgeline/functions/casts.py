@@ -30,16 +30,21 @@ def safe_long(text: Column) -> Column:
 def safe_timestamp(text: Column) -> Column:
     """Field text as a UTC instant when it follows TIMESTAMP_PATTERN, else NULL.
 
-    Impossible dates such as month 13 also give NULL.  Text without an offset
-    gets an explicit 'Z', so the result never depends on the session time zone.
-    One regular-expression match validates the text; the common 'Z' suffix is
-    recognised without a second one.
+    Impossible dates such as month 13 also give NULL.  A time without seconds
+    gets ``:00``, and text without an offset gets an explicit 'Z', so the
+    result never depends on the session time zone.  One regular-expression
+    match validates the text; the rest are plain string tests.
     """
     has_time = F.instr(text, ":") > 0
+    # "yyyy-MM-ddTHH:mm" is 16 characters; seconds follow only when a ':' comes next.
+    no_seconds = has_time & (F.substring(text, 17, 1) != ":")
+    full = F.when(
+        no_seconds, F.concat(F.substring(text, 1, 16), F.lit(":00"), F.substring(text, 17, 64))
+    ).otherwise(text)
     has_zone = has_time & (text.endswith("Z") | text.rlike(r"[+-][0-9]{2}(:?[0-9]{2})?$"))
     with_zone = (
-        F.when(has_zone, text)
-        .when(has_time, F.concat(text, F.lit("Z")))
+        F.when(has_zone, full)
+        .when(has_time, F.concat(full, F.lit("Z")))
         .otherwise(F.concat(text, F.lit("T00:00:00Z")))
     )
     return F.when(text.rlike(TIMESTAMP_PATTERN), with_zone.try_cast("timestamp"))
