@@ -1,0 +1 @@
+"""Jobs: models, reports, quality, profiling, histories, builds, incremental maintenance, estimates."""

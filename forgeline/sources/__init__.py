@@ -1,0 +1 @@
+"""Reading raw tables and landed documents; bronze namespaces and loads."""
