@@ -4,7 +4,8 @@ A keyed table is a Parquet dataset partitioned by ``_bucket``, a hash of the
 key modulo a fixed bucket count.  Merging a batch of changes (new versions of
 some keys, and keys to delete):
 
-1. finds the buckets the changed keys hash to;
+1. writes the changes to a scratch folder, so they are computed once, and
+   finds the buckets the changed keys hash to;
 2. reads those buckets, drops the changed keys and adds the new versions;
 3. writes that result to a scratch folder first, so the final write never
    reads the files it replaces (and the merge's lineage is cut);
@@ -73,15 +74,23 @@ class KeyedTable:
         ``deletes`` has one column, the key.  ``scratch`` must be a new folder.
         """
         columns = self.read().columns
+        # The changes are read three times below (keys, anti join, union); write
+        # them once so an expensive change plan is not computed three times.
+        upserts = upserts.select(*columns)
+        upserts.write.mode("overwrite").parquet(scratch + "/upserts")
+        upserts = self.spark.read.schema(upserts.schema).parquet(scratch + "/upserts")
         changed = upserts.select(self.key)
         if deletes is not None:
-            changed = changed.unionByName(deletes.select(self.key))
+            deletes = deletes.select(self.key)
+            deletes.write.mode("overwrite").parquet(scratch + "/deletes")
+            deletes = self.spark.read.schema(deletes.schema).parquet(scratch + "/deletes")
+            changed = changed.unionByName(deletes)
         changed = self._bucketed(changed.distinct())
         touched = changed.select(BUCKET).distinct()
 
         current = self._stored().join(touched, BUCKET, "left_semi")
         kept = current.join(changed.select(self.key), self.key, "left_anti")
-        merged = kept.select(*columns, BUCKET).unionByName(self._bucketed(upserts.select(*columns)))
+        merged = kept.select(*columns, BUCKET).unionByName(self._bucketed(upserts))
 
         merged.write.mode("overwrite").parquet(scratch + "/rows")
         touched.write.mode("overwrite").parquet(scratch + "/buckets")
