@@ -80,7 +80,7 @@ def fold_events(events: DataFrame) -> DataFrame:
             "conv_id",
             "turn",
             "part",
-            F.coalesce(F.filter("pieces.role", lambda r: r.isNotNull())[0], F.lit("")).alias("role"),
+            F.coalesce(F.get(F.filter("pieces.role", lambda r: r.isNotNull()), F.lit(0)), F.lit("")).alias("role"),
             F.array_join(
                 F.transform(F.filter("pieces", lambda p: p["version"] == F.col("last")), lambda p: p["text"]), ""
             ).alias("text"),

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgeline.llm import bpe, class_ngrams, contamination, line_dedup, simhash, top_k, toxicity, url_filter
+from forgeline.llm import bpe, class_ngrams, contamination, line_dedup, passage_dedup, simhash, top_k, toxicity, url_filter
 from forgeline.sources.tables import read_table
 
 #: Hosts and paths that are accepted or rejected whatever the models say.
@@ -73,3 +73,8 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely each document is under a class-based language model, a fifth of them held out from learning."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return class_ngrams.score_texts(docs, F.crc32(F.col("doc_id").cast("string")) % 5 == 1)
+
+
+def repeated_document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words or more that nearly repeat one of an earlier document."""
+    return passage_dedup.repeated_passages(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
