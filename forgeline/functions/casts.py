@@ -11,14 +11,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A signed decimal integer, nothing else (no fraction, exponent, suffix or space).
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# ``\z`` is the very end of the text; ``$`` would also match before a final newline.
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 # A full date, optionally followed by a time with optional fraction and a
 # 'Z' or numeric UTC offset.  Text without an offset is read as UTC.
 TIMESTAMP_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
     r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?"
-    r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?$"
+    r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?\z"
 )
 
 
@@ -41,7 +42,7 @@ def safe_timestamp(text: Column) -> Column:
     full = F.when(
         no_seconds, F.concat(F.substring(text, 1, 16), F.lit(":00"), F.substring(text, 17, 64))
     ).otherwise(text)
-    has_zone = has_time & (text.endswith("Z") | text.rlike(r"[+-][0-9]{2}(:?[0-9]{2})?$"))
+    has_zone = has_time & (text.endswith("Z") | text.rlike(r"[+-][0-9]{2}(:?[0-9]{2})?\z"))
     with_zone = (
         F.when(has_zone, full)
         .when(has_time, F.concat(full, F.lit("Z")))

@@ -7,11 +7,31 @@ zone is.  The arithmetic stays inside whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 86_400_000_000
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def utc_instant(value) -> Column:
+    """A time parameter as an instant, wherever the calling Python runs.
+
+    A datetime without a zone is UTC; text is read in the session's zone, which is UTC too.
+    """
+    if isinstance(value, dt.datetime):
+        aware = value if value.tzinfo else value.replace(tzinfo=dt.timezone.utc)
+        return F.timestamp_micros(F.lit((aware - EPOCH) // dt.timedelta(microseconds=1)))
+    return F.lit(value).cast("timestamp")
+
+
+def collect_instant(df: DataFrame, instant: Column) -> dt.datetime | None:
+    """One aggregated instant as a datetime in UTC."""
+    micros = df.agg(F.unix_micros(instant)).first()[0]
+    return None if micros is None else EPOCH + dt.timedelta(microseconds=micros)
 
 
 def _div(value: Column, divisor: int) -> Column:

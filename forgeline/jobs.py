@@ -11,6 +11,7 @@ from forgeline.plans import (
     activity,
     approx,
     build,
+    contributors,
     history,
     identity,
     incremental,
@@ -110,4 +111,9 @@ JOBS = {
     # activity views
     "bot_activity_share": activity.bot_activity_share_job,
     "repository_rename_history": activity.repository_rename_history_job,
+    # contributors
+    "pr_author_merge_rates": contributors.pr_author_merge_rates_job,
+    "commit_author_timezones": contributors.commit_author_timezones_job,
+    "contributor_retention": contributors.contributor_retention_job,
+    "repository_bus_factor": contributors.repository_bus_factor_job,
 }

@@ -22,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forgeline.session import path_exists
+
 BUCKET = "_bucket"
 DEFAULT_BUCKETS = 64
 
@@ -45,9 +47,7 @@ class KeyedTable:
 
     def exists(self) -> bool:
         """True when the table's folder exists."""
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.path)
-        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+        return path_exists(self.spark, self.path)
 
     def _bucketed(self, df: DataFrame) -> DataFrame:
         return df.withColumn(BUCKET, key_bucket(F.col(self.key), self.buckets))
@@ -56,7 +56,7 @@ class KeyedTable:
         """Write ``df`` as the whole table, replacing anything there."""
         bucketed = self._bucketed(df)
         self._schema = bucketed.schema
-        bucketed.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(self.path)
+        bucketed.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(self.path)
         return self
 
     def _stored(self) -> DataFrame:
@@ -67,11 +67,24 @@ class KeyedTable:
     def read(self) -> DataFrame:
         return self._stored().drop(BUCKET)
 
+    def _in_buckets(self, keys: DataFrame) -> tuple[DataFrame, list[int]]:
+        """The stored rows of the buckets that ``keys`` fall into, and the buckets (at most the bucket count).
+
+        The numbers go into the query as literals, so the scan skips all other buckets' files.
+        """
+        touched = sorted(r[0] for r in keys.select(key_bucket(F.col(self.key), self.buckets)).distinct().collect())
+        return self._stored().where(F.col(BUCKET).isin(touched)), touched
+
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The stored rows with a key in ``keys``."""
+        return self._in_buckets(keys)[0].drop(BUCKET).join(keys.select(self.key).distinct(), self.key, "left_semi")
+
     def merge(self, upserts: DataFrame, deletes: DataFrame | None, scratch: str) -> "KeyedTable":
         """Replace or insert the rows of ``upserts`` and delete the keys in ``deletes``.
 
         ``upserts`` has the table's columns and at most one row per key;
-        ``deletes`` has one column, the key.  ``scratch`` must be a new folder.
+        ``deletes`` has one column, the key.  ``scratch`` is a folder for this
+        table's merges alone; each merge replaces what the last one left there.
         """
         columns = self.read().columns
         # The changes are read three times below (keys, anti join, union); write
@@ -85,26 +98,21 @@ class KeyedTable:
             deletes.write.mode("overwrite").parquet(scratch + "/deletes")
             deletes = self.spark.read.schema(deletes.schema).parquet(scratch + "/deletes")
             changed = changed.unionByName(deletes)
-        changed = self._bucketed(changed.distinct())
-        touched = changed.select(BUCKET).distinct()
-
-        current = self._stored().join(touched, BUCKET, "left_semi")
-        kept = current.join(changed.select(self.key), self.key, "left_anti")
+        current, touched = self._in_buckets(changed)
+        kept = current.join(changed.distinct(), self.key, "left_anti")
         merged = kept.select(*columns, BUCKET).unionByName(self._bucketed(upserts))
 
         merged.write.mode("overwrite").parquet(scratch + "/rows")
-        touched.write.mode("overwrite").parquet(scratch + "/buckets")
         staged = self.spark.read.schema(merged.schema).parquet(scratch + "/rows")
         (
-            staged.repartition(BUCKET).write.mode("overwrite")
+            staged.hint("rebalance", BUCKET).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BUCKET)
             .parquet(self.path)
         )
-        emptied = self.spark.read.parquet(scratch + "/buckets").join(staged.select(BUCKET).distinct(), BUCKET, "left_anti")
-        # Bounded by the bucket count; usually empty.
-        for row in emptied.collect():
+        # Both bounded by the bucket count; usually none is left without rows.
+        for bucket in set(touched) - {row[BUCKET] for row in staged.select(BUCKET).distinct().collect()}:
             self.spark.createDataFrame([], staged.drop(BUCKET).schema).write.mode("overwrite").parquet(
-                f"{self.path}/{BUCKET}={row[BUCKET]}"
+                f"{self.path}/{BUCKET}={bucket}"
             )
         return self

@@ -17,6 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forgeline.functions.time import utc_instant
 from forgeline.plans import marts
 from forgeline.plans.landing_jobs import default_load_time, fresh_namespace
 from forgeline.plans.marts import MODEL_NAMES
@@ -164,7 +165,7 @@ def restart_interrupted_load_job(spark: SparkSession, tables_dir: str, as_of=Non
 
 def restart_load(spark: SparkSession, base: Bronze, namespace: BronzeNamespace, docs: DataFrame, as_of) -> DataFrame:
     """Append landed records for entities with no row stamped ``as_of``; report per entity."""
-    stamp = F.lit(as_of).cast("timestamp")
+    stamp = utc_instant(as_of)
     rows = []
     for entity in ENTITIES:
         table = TABLE_OF_ENTITY[entity]

@@ -40,12 +40,11 @@ def shared_commit_shas_report(raw_commits: DataFrame) -> DataFrame:
     """Shas seen under two or more repository names, with the name staging keeps.
 
     The kept name is the first row under the commit staging order (newest
-    ``ingested_at``, then smaller ``repo_name``, then smaller payload text).
+    ``ingested_at``, then smaller ``repo_name``; further ties have the same name).
     """
     keyed = parse_commits(raw_commits).where(F.col("commit_sha").isNotNull())
     best = F.min(F.struct(
         newest_first(F.col("ingested_at")).alias("k1"), F.col("repo_name").alias("k2"),
-        F.col("payload_text").alias("k3"),
     ))
     grouped = keyed.groupBy("commit_sha").agg(
         F.count_distinct("repo_name").alias("repo_count"),

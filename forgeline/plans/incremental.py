@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forgeline.functions.time import collect_instant, utc_instant
 from forgeline.operators.dedup import latest_per_key
 from forgeline.operators.merge import DEFAULT_BUCKETS, KeyedTable
 from forgeline.plans import marts
@@ -30,17 +31,17 @@ from forgeline.sources.tables import Bronze
 
 
 def up_to(df: DataFrame, cutoff) -> DataFrame:
-    return df.where(F.col("ingested_at") <= F.lit(cutoff).cast("timestamp"))
+    return df.where(F.col("ingested_at") <= utc_instant(cutoff))
 
 
 def after(df: DataFrame, cutoff) -> DataFrame:
-    return df.where(F.col("ingested_at") > F.lit(cutoff).cast("timestamp"))
+    return df.where(F.col("ingested_at") > utc_instant(cutoff))
 
 
 def midpoint_load_time(raw: DataFrame):
     """Halfway between the first and last load stamps: a default cutoff."""
-    row = raw.agg(F.min("ingested_at").alias("lo"), F.max("ingested_at").alias("hi")).first()
-    return row["lo"] + (row["hi"] - row["lo"]) / 2
+    first, last = collect_instant(raw, F.min("ingested_at")), collect_instant(raw, F.max("ingested_at"))
+    return first + (last - first) / 2
 
 
 # ----------------------------------------------------------------- replays
@@ -77,11 +78,9 @@ class StagingTables:
         self.repositories = KeyedTable(spark, self.folder + "/stg_repositories", "repo_name", buckets)
         self.commits = KeyedTable(spark, self.folder + "/stg_commits", "commit_sha", buckets)
         self.pull_requests = KeyedTable(spark, self.folder + "/stg_pull_requests", "pr_id", buckets)
-        self._merges = 0
 
     def scratch(self, name: str) -> str:
-        self._merges += 1
-        return f"{self.folder}/_merge/{name}-{self._merges}"
+        return f"{self.folder}/_merge/{name}"
 
     def create(self, bronze: Bronze) -> "StagingTables":
         self.repositories.create(stg_repositories(bronze.raw_repositories))
@@ -165,20 +164,17 @@ def refresh_mart(spark: SparkSession, store: StagingTables, mart: KeyedTable, ch
     repo_upserts = materialise(upserts, "repo_upserts")
     repo_deletes = materialise(deletes, "repo_deletes")
 
-    old_repos = store.repositories.read()
-    old_commits = store.commits.read()
-    old_prs = store.pull_requests.read()
 
     touched_names = (
         repo_upserts.select("repo_name")
         .unionByName(repo_deletes.select("repo_name"))
         .unionByName(commit_changes.select("repo_name"))
         .unionByName(pr_changes.select("repo_name"))
-        .unionByName(_in(old_commits, commit_changes, "commit_sha").select("repo_name"))
-        .unionByName(_in(old_prs, pr_changes, "pr_id").select("repo_name"))
+        .unionByName(store.commits.lookup(commit_changes).select("repo_name"))
+        .unionByName(store.pull_requests.lookup(pr_changes).select("repo_name"))
         .distinct()
     )
-    old_ids = _in(old_repos, touched_names, "repo_name").select("repo_id")
+    old_ids = store.repositories.lookup(touched_names).select("repo_id")
     touched_names.write.mode("overwrite").parquet(scratch + "/touched_names")
     old_ids.write.mode("overwrite").parquet(scratch + "/old_ids")
     touched_names = spark.read.parquet(scratch + "/touched_names")
@@ -218,10 +214,10 @@ def refresh_mart_incrementally_job(spark: SparkSession, tables_dir: str, cutoff=
     bronze = Bronze.read(spark, tables_dir)
     cutoff = cutoff if cutoff is not None else midpoint_load_time(bronze.raw_commits)
     folder = run_folder(spark, "refresh_mart")
-    store = StagingTables(spark, folder + "/staging").create(bronze.restrict(F.col("ingested_at") <= F.lit(cutoff).cast("timestamp")))
+    store = StagingTables(spark, folder + "/staging").create(bronze.restrict(F.col("ingested_at") <= utc_instant(cutoff)))
     mart = KeyedTable(spark, folder + "/mart_repository_overview", "repo_name", store.repositories.buckets)
     mart.create(_mart_rows(store.repositories.read(), store.commits.read(), store.pull_requests.read(), as_of))
-    changes = bronze.restrict(F.col("ingested_at") > F.lit(cutoff).cast("timestamp"))
+    changes = bronze.restrict(F.col("ingested_at") > utc_instant(cutoff))
     refresh_mart(spark, store, mart, changes, folder + "/_refresh", as_of)
     return mart.read().select(*marts.MART_COLUMNS)
 

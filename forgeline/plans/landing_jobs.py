@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forgeline.functions.time import collect_instant, utc_instant
 from forgeline.functions.json import variant_type
 from forgeline.session import configure, run_folder
 from forgeline.sources.bronze import BronzeNamespace, load_landed
@@ -162,7 +163,7 @@ def land_records_by_day_job(spark: SparkSession, tables_dir: str, target: str |
 
 def default_load_time(docs: DataFrame):
     """The default load stamp: the newest ``modified_at`` among the landed files."""
-    return docs.agg(F.max("modified_at")).first()[0]
+    return collect_instant(docs, F.max("modified_at"))
 
 
 def fresh_namespace(spark: SparkSession, job: str) -> BronzeNamespace:
@@ -193,4 +194,4 @@ def load_bronze_job(spark: SparkSession, tables_dir: str, as_of=None, namespace:
     as_of = as_of if as_of is not None else default_load_time(docs)
     namespace = namespace or fresh_namespace(spark, "load_bronze")
     load_landed(namespace, docs, as_of)
-    return bronze_rows(namespace).where(F.col("ingested_at") == F.lit(as_of).cast("timestamp"))
+    return bronze_rows(namespace).where(F.col("ingested_at") == utc_instant(as_of))

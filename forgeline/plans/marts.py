@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgeline.functions.text import surrogate_key
-from forgeline.functions.time import utc_date, utc_day_of_week, utc_hour, whole_hours_between
+from forgeline.functions.time import utc_date, utc_day_of_week, utc_hour, utc_instant, whole_hours_between
 from forgeline.operators.joins import exclude_sentinel, lookup_dimension_key, merge_identities
 from forgeline.plans.staging import (
     UNKNOWN_COMMIT_AUTHOR,
@@ -56,7 +56,7 @@ def build_stamp(as_of=None) -> Column:
     """The build time written into gold rows: ``as_of`` when given, else now."""
     if as_of is None:
         return F.current_timestamp()
-    return F.lit(as_of).cast("timestamp")
+    return utc_instant(as_of)
 
 
 def rounded_mean(total: Column, count: Column, digits: int = 2) -> Column:

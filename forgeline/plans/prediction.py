@@ -29,7 +29,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgeline.functions.time import utc_day_of_week, utc_hour
+from forgeline.functions.time import collect_instant, utc_day_of_week, utc_hour, utc_instant
 from forgeline.plans.model_jobs import models_from
 from forgeline.session import ensure_checkpoint_dir, run_folder
 
@@ -71,14 +71,14 @@ def merge_pipeline(categorical=DEFAULT_CATEGORICAL) -> Pipeline:
 def training_rows(features: DataFrame, cutoff) -> DataFrame:
     """Closed PRs created before ``cutoff``, labelled by whether they were merged."""
     return features.where(
-        (F.col("state") == "closed") & (F.col("created_at") < F.lit(cutoff).cast("timestamp"))
+        (F.col("state") == "closed") & (F.col("created_at") < utc_instant(cutoff))
     ).withColumn("label", F.col("is_merged").cast("double"))
 
 
 def held_out_rows(features: DataFrame, cutoff) -> DataFrame:
     """Closed PRs created at or after ``cutoff``."""
     return features.where(
-        (F.col("state") == "closed") & (F.col("created_at") >= F.lit(cutoff).cast("timestamp"))
+        (F.col("state") == "closed") & (F.col("created_at") >= utc_instant(cutoff))
     ).withColumn("label", F.col("is_merged").cast("double"))
 
 
@@ -106,10 +106,8 @@ def held_out_quality(model: PipelineModel, held_out: DataFrame) -> DataFrame:
 
 def default_cutoff(fct_prs: DataFrame):
     """The time by which 70 percent of closed PRs had been created."""
-    micros = fct_prs.where(F.col("state") == "closed").agg(
-        F.percentile_approx(F.unix_micros("created_at"), 0.7).alias("m")
-    ).first()["m"]
-    return fct_prs.sparkSession.range(1).select(F.timestamp_micros(F.lit(micros)).alias("t")).first()["t"]
+    closed = fct_prs.where(F.col("state") == "closed")
+    return collect_instant(closed, F.timestamp_micros(F.percentile_approx(F.unix_micros("created_at"), 0.7)))
 
 
 def pr_merge_prediction(fct_prs: DataFrame, cutoff, categorical=DEFAULT_CATEGORICAL) -> tuple[DataFrame, PipelineModel]:
@@ -129,7 +127,7 @@ def pr_merge_prediction_job(spark: SparkSession, tables_dir: str, cutoff=None, q
     scores, model = pr_merge_prediction(fct_prs, cutoff)
     quality = held_out_quality(model, held_out_rows(prediction_features(fct_prs), cutoff))
     quality_table = quality_table or run_folder(spark, "pr_merge_prediction") + "/held_out_quality"
-    quality.withColumn("cutoff", F.lit(cutoff).cast("timestamp")).write.mode("overwrite").parquet(quality_table)
+    quality.withColumn("cutoff", utc_instant(cutoff)).write.mode("overwrite").parquet(quality_table)
     row = spark.read.parquet(quality_table).first()
     log.info("merge prediction held-out quality: %s", row.asDict() if row else None)
     return scores

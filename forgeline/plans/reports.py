@@ -12,7 +12,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forgeline.functions.text import fold_name, surrogate_key
-from forgeline.functions.time import month_start, utc_date, week_start, whole_hours_between
+from forgeline.functions.time import (
+    collect_instant,
+    month_start,
+    utc_date,
+    utc_instant,
+    week_start,
+    whole_hours_between,
+)
 from forgeline.operators.joins import exclude_sentinel
 from forgeline.operators.ranking import competition_rank
 from forgeline.plans.marts import MART_REUSE, Models
@@ -259,13 +266,13 @@ def open_pr_aging_report(fct_prs: DataFrame, as_of) -> DataFrame:
     """Still-open PRs with whole hours waited at ``as_of``."""
     return fct_prs.where(F.col("state") == "open").select(
         "pr_id", "repo_name", "pr_number", "author_username", "created_at",
-        whole_hours_between(F.col("created_at"), F.lit(as_of).cast("timestamp")).alias("age_hours"),
+        whole_hours_between(F.col("created_at"), utc_instant(as_of)).alias("age_hours"),
     )
 
 
 def latest_load_time(models: Models):
     """The newest ``ingested_at`` of the PR log: the default 'now' of PR reports."""
-    return models.bronze.raw_pull_requests.agg(F.max("ingested_at")).first()[0]
+    return collect_instant(models.bronze.raw_pull_requests, F.max("ingested_at"))
 
 
 # ------------------------------------------------------------------------ jobs

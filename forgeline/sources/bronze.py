@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forgeline.functions.time import utc_instant
 from forgeline.sources.landing import document_records, repo_name_from_path
 from forgeline.sources.tables import BRONZE_TABLES, ENTITIES, TABLE_OF_ENTITY
 
@@ -58,7 +59,7 @@ class BronzeNamespace:
 
     def has_load(self, table: str, as_of) -> bool:
         """True when ``table`` already holds a row stamped ``as_of``."""
-        stamp = F.lit(as_of).cast("timestamp")
+        stamp = utc_instant(as_of)
         return not self.table(table).where(F.col("ingested_at") == stamp).isEmpty()
 
 
@@ -74,7 +75,7 @@ def bronze_envelope(records: DataFrame, ingested_at) -> DataFrame:
     """
     stamped = records.select(
         F.col("repo_name"),
-        F.lit(ingested_at).cast("timestamp").alias("ingested_at"),
+        utc_instant(ingested_at).alias("ingested_at"),
         F.col("record").alias("raw_payload"),
     )
     return stamped.select(
@@ -108,7 +109,7 @@ def load_entity(namespace: BronzeNamespace, docs: DataFrame, entity: str, as_of)
     batch = bronze_envelope(landed_records(docs, entity), as_of)
     if batch.isEmpty():
         return 0
-    stamped = namespace.table(table).where(F.col("ingested_at") == F.lit(as_of).cast("timestamp"))
+    stamped = namespace.table(table).where(F.col("ingested_at") == utc_instant(as_of))
     before = stamped.count()
     namespace.append(table, batch)
     return stamped.count() - before

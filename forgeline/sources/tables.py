@@ -35,23 +35,9 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer partitions than the cluster has cores.
-
-    Parsing JSON is the expensive step, and a table stored as one or two
-    files scans as one or two tasks.  Such a scan is redistributed round-robin
-    over all cores.  Large inputs already have more partitions than cores and
-    are returned unchanged, without a shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_bronze(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One bronze log, envelope columns only, ``ingested_at`` as a timestamp."""
-    df = spread_small_scan(read_table(spark, root, name).select("repo_name", "ingested_at", "raw_payload"))
+    df = read_table(spark, root, name).select("repo_name", "ingested_at", "raw_payload")
     return df.select(
         F.col("repo_name").cast("string").alias("repo_name"),
         F.col("ingested_at").cast("timestamp").alias("ingested_at"),
@@ -61,7 +47,7 @@ def read_bronze(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def read_landed(spark: SparkSession, root: str) -> DataFrame:
     """The landed-files table: one row per landed JSON document."""
-    return spread_small_scan(read_table(spark, root, "landed_files").select(*LANDED_COLUMNS))
+    return read_table(spark, root, "landed_files").select(*LANDED_COLUMNS)
 
 
 @dataclass(frozen=True)

@@ -23,12 +23,14 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from forgeline.functions.time import collect_instant, utc_instant
 from forgeline.operators.dedup import latest_per_key
 from forgeline.operators.merge import DEFAULT_BUCKETS, KeyedTable
 from forgeline.plans.landing_jobs import bronze_rows
 from forgeline.plans.staging import STG_COMMITS_COLUMNS, commit_order, parse_commits, parse_pull_requests
-from forgeline.session import configure, run_folder
+from forgeline.session import configure, path_exists, run_folder
 from forgeline.sources.bronze import BronzeNamespace, bronze_envelope, landed_records
 from forgeline.sources.tables import BRONZE_TABLES, ENTITIES, LANDED_COLUMNS, TABLE_OF_ENTITY
 
@@ -46,10 +48,19 @@ def read_stream(spark: SparkSession, root: str, name: str, schema: str) -> DataF
     return spark.readStream.schema(schema).parquet(stream_path(root, name))
 
 
-def _run(query_builder, checkpoint: str, trigger: dict | None) -> None:
+def _start(query_builder, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     trigger = trigger or {"availableNow": True}
-    query = query_builder.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-    query.awaitTermination()
+    return query_builder.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
+def _await_all(queries: list[StreamingQuery]) -> None:
+    """Wait for queries that run side by side; one that fails stops the others."""
+    try:
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            query.stop()
 
 
 # ------------------------------------------------------- landed files -> bronze
@@ -57,15 +68,11 @@ def _run(query_builder, checkpoint: str, trigger: dict | None) -> None:
 def batch_stamp(spark: SparkSession, folder: str, batch_id: int):
     """The load stamp of micro-batch ``batch_id``: chosen at its first run, reused on replay."""
     log = f"{folder}/batch_id={batch_id}"
-    try:
-        rows = spark.read.parquet(log).collect()
-    except Exception:
-        rows = []
-    if rows:
-        return rows[0]["stamp"]
-    stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    spark.createDataFrame([(stamp,)], "stamp timestamp").write.mode("overwrite").parquet(log)
-    return spark.read.parquet(log).collect()[0]["stamp"]
+    # Only a log that was written whole has the marker; a log that can't be read fails the batch.
+    if not path_exists(spark, log + "/_SUCCESS"):
+        stamp = utc_instant(dt.datetime.now(dt.timezone.utc)).alias("stamp")
+        spark.range(1).select(stamp).write.mode("overwrite").parquet(log)
+    return collect_instant(spark.read.parquet(log), F.max("stamp"))
 
 
 def landed_files_to_bronze(spark: SparkSession, docs: DataFrame, namespace: BronzeNamespace, checkpoint: str,
@@ -82,15 +89,19 @@ def landed_files_to_bronze(spark: SparkSession, docs: DataFrame, namespace: Bron
 
     def load(batch: DataFrame, batch_id: int) -> None:
         stamp = batch_stamp(spark, stamps, batch_id)
-        for entity in ENTITIES:
-            table = TABLE_OF_ENTITY[entity]
-            if namespace.has_load(table, stamp):
-                continue
-            records = bronze_envelope(landed_records(batch, entity), stamp)
-            if not records.isEmpty():
-                namespace.append(table, records)
+        batch.persist()  # read once for all entities
+        try:
+            for entity in ENTITIES:
+                table = TABLE_OF_ENTITY[entity]
+                if namespace.has_load(table, stamp):
+                    continue
+                records = bronze_envelope(landed_records(batch, entity), stamp)
+                if not records.isEmpty():
+                    namespace.append(table, records)
+        finally:
+            batch.unpersist()
 
-    _run(first_seen.writeStream.foreachBatch(load), checkpoint + "/progress", trigger)
+    _start(first_seen.writeStream.foreachBatch(load), checkpoint + "/progress", trigger).awaitTermination()
 
 
 def stream_landed_files_to_bronze_job(spark: SparkSession, tables_dir: str, trigger: dict | None = None) -> DataFrame:
@@ -129,7 +140,7 @@ def merge_commit_batch(spark: SparkSession, table: KeyedTable, batch: DataFrame,
     incoming = latest_per_key(parsed, ["commit_sha"], commit_order()).select(
         *STG_COMMITS_COLUMNS[:-1], "ingested_at", "payload_text"
     )
-    stored = table.read().join(incoming.select("commit_sha"), "commit_sha", "left_semi").select(
+    stored = table.lookup(incoming).select(
         *STG_COMMITS_COLUMNS[:-1], F.col("staged_at").alias("ingested_at"), F.col(ORDER_TEXT).alias("payload_text")
     )
     winners = latest_per_key(incoming.unionByName(stored), ["commit_sha"], commit_order())
@@ -152,9 +163,9 @@ def latest_commits_stream(spark: SparkSession, raw_commits: DataFrame, table: Ke
         table.create(spark.createDataFrame([], STREAMED_COMMITS_SCHEMA))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_commit_batch(spark, table, batch, f"{checkpoint}/_merge/{batch_id}")
+        merge_commit_batch(spark, table, batch, f"{checkpoint}/_merge")
 
-    _run(raw_commits.writeStream.foreachBatch(merge), checkpoint + "/progress", trigger)
+    _start(raw_commits.writeStream.foreachBatch(merge), checkpoint + "/progress", trigger).awaitTermination()
 
 
 def stream_latest_commits_job(spark: SparkSession, tables_dir: str, trigger: dict | None = None) -> DataFrame:
@@ -169,12 +180,12 @@ def stream_latest_commits_job(spark: SparkSession, tables_dir: str, trigger: dic
 
 # ------------------------------------------------------------ running counts
 
-def _complete_to_table(result: DataFrame, target: str, checkpoint: str, trigger: dict | None) -> None:
-    """Run a streaming aggregation in complete mode, each batch replacing ``target``."""
+def _complete_to_table(result: DataFrame, target: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    """Start a streaming aggregation in complete mode, each batch replacing ``target``."""
     def replace(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(target)
 
-    _run(result.writeStream.outputMode("complete").foreachBatch(replace), checkpoint, trigger)
+    return _start(result.writeStream.outputMode("complete").foreachBatch(replace), checkpoint, trigger)
 
 
 def pr_counts_per_repo_streams(raw_prs: DataFrame, folder: str, trigger: dict | None = None) -> DataFrame:
@@ -192,8 +203,10 @@ def pr_counts_per_repo_streams(raw_prs: DataFrame, folder: str, trigger: dict |
         .select("repo_name", "pr_id").dropDuplicates(["repo_name", "pr_id"])
         .groupBy("repo_name").agg(F.count(F.lit(1)).alias("distinct_prs"))
     )
-    _complete_to_table(rows, folder + "/rows", folder + "/checkpoint_rows", trigger)
-    _complete_to_table(pairs, folder + "/pairs", folder + "/checkpoint_pairs", trigger)
+    _await_all([
+        _complete_to_table(rows, folder + "/rows", folder + "/checkpoint_rows", trigger),
+        _complete_to_table(pairs, folder + "/pairs", folder + "/checkpoint_pairs", trigger),
+    ])
     return spark.read.parquet(folder + "/rows").join(spark.read.parquet(folder + "/pairs"), "repo_name", "left").select(
         "repo_name", "rows", F.coalesce("distinct_prs", F.lit(0)).alias("distinct_prs"), "last_ingested_at"
     )
@@ -217,8 +230,10 @@ def bronze_load_counts_streams(logs: DataFrame, folder: str, trigger: dict | Non
         .dropDuplicates(["table_name", "ingested_at", "repo_name"])
         .groupBy("table_name", "ingested_at").agg(F.count(F.lit(1)).alias("distinct_repos"))
     )
-    _complete_to_table(rows, folder + "/rows", folder + "/checkpoint_rows", trigger)
-    _complete_to_table(repos, folder + "/repos", folder + "/checkpoint_repos", trigger)
+    _await_all([
+        _complete_to_table(rows, folder + "/rows", folder + "/checkpoint_rows", trigger),
+        _complete_to_table(repos, folder + "/repos", folder + "/checkpoint_repos", trigger),
+    ])
     return spark.read.parquet(folder + "/rows").join(
         spark.read.parquet(folder + "/repos"), ["table_name", "ingested_at"], "left"
     ).select("table_name", "ingested_at", "rows", F.coalesce("distinct_repos", F.lit(0)).alias("distinct_repos"))
