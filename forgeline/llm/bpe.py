@@ -23,10 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
+from forgeline.llm.batches import bound_batches
+
 #: How byte-level BPE cuts a text into words.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: A task forgets its numbered words when they are more than this, or hold more symbols than sixteen times this.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 150_000
 NO_RANK = np.iinfo(np.int64).max
 
 
@@ -145,28 +147,15 @@ class Encoder:
         return self.flat[at].tobytes()
 
 
-def slices(batch: pa.RecordBatch, column: int, most: int = 8_000_000) -> Iterator[pa.RecordBatch]:
-    """The batch in parts whose texts hold about ``most`` bytes each, so that memory stays bounded."""
-    start = size = 0
-    for i, value in enumerate(batch.column(column)):
-        size += len(value.as_buffer()) if value.is_valid else 0
-        if size >= most:
-            yield batch.slice(start, i + 1 - start)
-            start, size = i + 1, 0
-    if start < batch.num_rows:
-        yield batch.slice(start)
-
-
 def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id, ids`` for every row: the whole text as token ids.  A null text is an empty one; other columns are left out."""
-    tables = docs.sparkSession.sparkContext.broadcast(BytePairVocabulary(tokenizer_path))
+    tables = bound_batches(docs.sparkSession).sparkContext.broadcast(BytePairVocabulary(tokenizer_path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(tables.value)
         for batch in batches:
-            for part in slices(batch, 1):
-                ids = encoder.encode([t or "" for t in part.column(1).to_pylist()])
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], names=["id", "ids"])
+            ids = encoder.encode([t or "" for t in batch.column(1).to_pylist()])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], names=["id", "ids"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     schema = StructType([StructField("id", docs.schema[id_col].dataType), StructField("ids", BinaryType())])
@@ -175,7 +164,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
 
 def decode_ids(encoded: DataFrame, tokenizer_path: str, id_col: str = "doc_id") -> DataFrame:
     """``id, ids, text`` from ``id, ids``, special tokens included.  Bytes that are no valid UTF-8 become U+FFFD."""
-    tables = encoded.sparkSession.sparkContext.broadcast(BytePairVocabulary(tokenizer_path).pieces)
+    tables = bound_batches(encoded.sparkSession).sparkContext.broadcast(BytePairVocabulary(tokenizer_path).pieces)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         piece = tables.value.__getitem__

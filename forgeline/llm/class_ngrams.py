@@ -35,6 +35,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
+from forgeline.llm.batches import bound_batches
 from forgeline.session import run_folder
 
 MOVING = 2**18
@@ -45,7 +46,7 @@ BATCH = 256
 #: Weight of the classes' shares in the transition probabilities, in tokens.
 PRIOR = 10.0
 #: Different words that a task counts before it passes them on.
-COUNTED = 500_000
+COUNTED = 200_000
 
 
 def words_of(text: pa.Scalar) -> list[bytes]:
@@ -221,7 +222,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     of the text and its end, ``base_score`` that of the words' own smoothed shares.  A null or empty text
     consists of its end.  Rows may repeat ids; other columns are left out.
     """
-    spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "class_ngrams")
+    spark, folder = bound_batches(docs.sparkSession), run_folder(docs.sparkSession, "class_ngrams")
     held = F.coalesce(held_out, F.lit(False))
     rows = docs.select(F.col(id_col).alias("id"), held.alias("held_out"), F.col(text_col).cast("binary").alias("text"))
     training = rows.where(~F.col("held_out")).select("text")

@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
+from forgeline.llm.batches import bound_batches
+
 Q = 8
 PASSAGE = 160
 #: Edits per character of a passage.
@@ -169,7 +171,7 @@ def benchmark_matches(
     docs = docs.drop("benchmark_items")
     items = StructField("benchmark_items", ArrayType(benchmark.schema[item_col].dataType))
     none = F.array().cast(items.dataType)
-    spark, found = docs.sparkSession, docs.withColumn(items.name, none)
+    spark, found = bound_batches(docs.sparkSession), docs.withColumn(items.name, none)
     for index in benchmark_blocks(benchmark, item_col, item_text_col):
         found = found.mapInArrow(scanner(spark.sparkContext.broadcast(index), docs.columns.index(text_col)), found.schema)
     return found

@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
+from forgeline.llm.batches import bound_batches
+
 WINDOW = 3
 
 
@@ -91,6 +93,7 @@ def remove_repeated_lines(
     id and the same text count as one document and get the same result.  Null ids come first.  A
     column that is already named ``lines_removed`` is replaced.
     """
+    bound_batches(docs.sparkSession)
     content = F.xxhash64(F.col(text_col))
     windows = windows_of(docs.select(F.col(id_col).alias("doc"), content.alias("content"), F.col(text_col).alias("text")), window)
     place = F.struct("doc", "content", "first", "last")

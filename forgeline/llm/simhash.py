@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from forgeline.llm.batches import bound_batches
 from forgeline.operators.components import connected_components
 from forgeline.session import ensure_checkpoint_dir
 
@@ -168,7 +169,7 @@ def near_duplicates(
     Null and empty texts have fingerprint 0 and link like any other.  Rows that repeat an id are
     kept; a null id never names a group unless the group has no other.  Other columns are left out.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
+    ensure_checkpoint_dir(bound_batches(docs.sparkSession))
     marked = fingerprints(docs, shingle, id_col, text_col).checkpoint()
     distinct = marked.groupBy("fingerprint").agg(F.min(id_col).alias("first"))
     groups = connected_components(fingerprint_links(distinct.select("fingerprint"), max_distance))

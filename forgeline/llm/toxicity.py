@@ -26,6 +26,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forgeline.llm.batches import bound_batches
+
 SAMPLE = 4_000
 FEATURES = 20_000
 #: Features in fewer texts of the sample are left out.
@@ -138,7 +140,7 @@ def grade_texts(docs: DataFrame, model: SeverityModel, text_col: str = "text") -
 
     A column already named ``severity`` is replaced.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(model)
+    sent = bound_batches(docs.sparkSession).sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
     def severity(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
