@@ -29,6 +29,8 @@ from forgeline.llm.batches import bound_batches
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: A task forgets its numbered words when they are more than this, or hold more symbols than sixteen times this.
 KEPT_WORDS = 150_000
+#: Words that are merged in the same rounds; the arrays of a round grow with them.
+TOGETHER = 20_000
 NO_RANK = np.iinfo(np.int64).max
 
 
@@ -134,8 +136,8 @@ class Encoder:
                 numbers[word] = len(numbers)
                 new.append(word.encode())
             coded.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
-        if new:
-            flat, starts = encode_words(self.vocabulary, new)
+        for at in range(0, len(new), TOGETHER):
+            flat, starts = encode_words(self.vocabulary, new[at : at + TOGETHER])
             self.starts = np.append(self.starts, self.starts[-1] + starts[1:])
             self.flat = np.append(self.flat, flat)
         return [self.join(words) for words in coded]
