@@ -31,10 +31,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near-identical ones: the one with the smallest id."""
-    groups = simhash.near_duplicates(docs, shingle=4, max_distance=4)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """One document of each group of near-identical ones: the one with the smallest id.
+
+    Documents that share an id, or have none, are told apart by their texts.
+    """
+    document = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("content"))
+    known = docs.withColumn("__document", document)
+    groups = simhash.near_duplicates(known, shingle=4, max_distance=4, id_col="__document")
+    kept = groups.where(F.col("__document") == F.col("component_id")).select("__document").distinct()
+    return known.dropDuplicates(["__document"]).join(kept, "__document", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

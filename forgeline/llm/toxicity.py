@@ -131,7 +131,8 @@ def fit_severity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     for toxic in (0, 1):
         sample = known.where(F.col("toxic") == toxic).orderBy(F.xxhash64("__id"), "__id").limit(SAMPLE // 2)
         rows = docs.join(F.broadcast(sample), F.col(id_col) == F.col("__id")).where(F.col(text_col).isNotNull())
-        chosen += rows.select(F.col(text_col).alias("text"), "toxic").collect()
+        # One text for each id, so that an id with very many rows doesn't outgrow the sample.
+        chosen += rows.groupBy("__id", "toxic").agg(F.max(text_col).alias("text")).orderBy("__id").collect()
     return SeverityModel([r.text for r in chosen], toxic=np.array([r.toxic for r in chosen], np.int64))
 
 
