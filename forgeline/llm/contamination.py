@@ -18,7 +18,7 @@ characters, one scan for each block, so what is sent never grows with its size.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +37,12 @@ SHORTEST = 48
 BLOCK = 4_000_000
 #: Hash bits that a first look at each Q-gram uses.
 LOOK_BITS = 22
+#: Regions that are aligned together.
+TOGETHER = 1024
+#: Fills rows up; no text has it.
+NO_CHARACTER = 0xFFFFFFFF
+#: The diagonals of the widest band.
+WIDEST = 2 * (int(EDIT_RATE * PASSAGE) + 1)
 
 
 def normalized(text: str) -> str:
@@ -57,33 +63,51 @@ def qgram_hashes(codes: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def aligned(passage: np.ndarray, region: np.ndarray, budget: int) -> bool:
-    """Whether some part of ``region`` turns into ``passage`` by at most ``budget`` edits."""
-    places = np.arange(region.size + 1)
-    row = np.zeros(region.size + 1, np.int64)
-    for i, char in enumerate(passage, 1):
-        step = np.minimum(row[:-1] + (region != char), row[1:] + 1)
+def aligned(passages: np.ndarray, sizes: np.ndarray, regions: np.ndarray, budgets: np.ndarray) -> np.ndarray:
+    """Which passages come out of their region by at most their budget of edits, all compared at once.
+
+    Passages and regions are rows, filled up with ``NO_CHARACTER``.  A region is as many characters longer
+    than a passage as the band has diagonals, less one.  After i steps, ``edits`` holds for each diagonal the
+    fewest edits that make the first i characters of the passage.
+    """
+    band = regions.shape[1] - passages.shape[1] + 1
+    places = np.arange(band, dtype=np.int32)
+    found, left = np.zeros(sizes.size, bool), np.arange(sizes.size)
+    edits = np.zeros((sizes.size, band), np.int32)
+    for i in range(passages.shape[1]):
+        step = edits + (regions[left, i : i + band] != passages[left, i, None])
+        step[:, :-1] = np.minimum(step[:, :-1], edits[:, 1:] + 1)
         # Skipping characters of the region costs one each, from the best place on the left.
-        row = np.minimum.accumulate(np.append(i, step) - places) + places
-        if row.min() > budget:
-            return False
-    return True
+        edits = np.minimum.accumulate(step - places, axis=1) + places
+        within = edits.min(axis=1) <= budgets[left]
+        ended = sizes[left] == i + 1
+        found[left[within & ended]] = True
+        going = within & ~ended
+        if not going.all():
+            left, edits = left[going], edits[going]
+        if not left.size:
+            break
+    return found
 
 
 class PassageIndex:
     """The Q-grams of benchmark passages, sorted, with where each one occurs."""
 
     def __init__(self, items: list[tuple[object, str]]):
-        self.item_of, self.codes = [], []
+        self.item_of, cut = [], []
         for item, text in items:
             codes = code_points(text)
             last = max(codes.size - PASSAGE, 0)
             for start in sorted({*range(0, last, PASSAGE // 2), last}):
                 self.item_of.append(item)
-                self.codes.append(codes[start : start + PASSAGE])
-        self.budgets = np.array([int(EDIT_RATE * c.size) for c in self.codes], np.int64)
-        self.bounds = np.array([c.size - Q + 1 - Q * int(EDIT_RATE * c.size) for c in self.codes], np.int64)
-        grams = [qgram_hashes(c) for c in self.codes]
+                cut.append(codes[start : start + PASSAGE])
+        self.sizes = np.array([c.size for c in cut], np.int64)
+        self.budgets = (EDIT_RATE * self.sizes).astype(np.int64)
+        self.bounds = self.sizes - Q + 1 - Q * self.budgets
+        self.codes = np.full((len(cut), PASSAGE), NO_CHARACTER, np.uint32)
+        for row, codes in zip(self.codes, cut):
+            row[: codes.size] = codes
+        grams = [qgram_hashes(c) for c in cut]
         hashes = np.concatenate([*grams, np.zeros(0, np.uint64)])
         order = np.argsort(hashes, kind="stable")
         self.hashes = hashes[order]
@@ -92,51 +116,66 @@ class PassageIndex:
         self.look = np.zeros(1 << LOOK_BITS, bool)
         self.look[self.hashes >> np.uint64(64 - LOOK_BITS)] = True
 
-    def items_in(self, text: str) -> set:
-        """The items of which ``text`` holds a passage."""
-        codes = code_points(normalized(text))
+    def items_in(self, texts: Iterable[str]) -> list[set]:
+        """For each text, the items of which it holds a passage."""
+        found, waiting, size = [], [], 0
+        for row, text in enumerate(texts):
+            found.append(set())
+            codes = code_points(normalized(text))
+            passages, starts = self.candidates(codes)
+            for at in range(0, passages.size, TOGETHER):
+                some = passages[at : at + TOGETHER]
+                places = starts[at : at + TOGETHER, None] + np.arange(PASSAGE + WIDEST - 1)
+                inside = (places >= 0) & (places < codes.size)
+                regions = np.where(inside, codes[np.clip(places, 0, codes.size - 1)], np.uint32(NO_CHARACTER))
+                waiting.append((np.full(some.size, row), some, regions))
+                size += some.size
+                if size >= TOGETHER:
+                    self.verify(waiting, found)
+                    waiting, size = [], 0
+        if waiting:
+            self.verify(waiting, found)
+        return found
+
+    def verify(self, waiting: list[tuple[np.ndarray, ...]], found: list[set]) -> None:
+        rows, passages, regions = map(np.concatenate, zip(*waiting))
+        right = aligned(self.codes[passages], self.sizes[passages], regions, self.budgets[passages])
+        for row, passage in zip(rows[right].tolist(), passages[right].tolist()):
+            found[row].add(self.item_of[passage])
+
+    def candidates(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Passages that share enough Q-grams with a band of the text, and the first diagonal of each band."""
+        none = np.zeros(0, np.int64), np.zeros(0, np.int64)
         if codes.size < Q or not self.hashes.size:
-            return set()
+            return none
         hashes = qgram_hashes(codes)
-        seen = self.look[hashes >> np.uint64(64 - LOOK_BITS)]
+        at = np.flatnonzero(self.look[hashes >> np.uint64(64 - LOOK_BITS)])
         # Q-grams of a match lie within a passage's length and its budget; fewer than any bound there can't be one.
         reach = PASSAGE + int(EDIT_RATE * PASSAGE)
-        at = np.flatnonzero(seen)
         least = int(self.bounds.min())
         if at.size < least:
-            return set()
+            return none
         dense = np.zeros(at.size + 1, np.int64)
         full = np.flatnonzero(at[least - 1 :] - at[: at.size - least + 1] < reach)
         np.add.at(dense, full, 1)
         np.add.at(dense, full + least, -1)
-        return self.verified(codes, hashes, at[np.cumsum(dense[:-1]) > 0])
+        at = at[np.cumsum(dense[:-1]) > 0]
 
-    def verified(self, codes: np.ndarray, hashes: np.ndarray, at: np.ndarray) -> set:
         low, high = (np.searchsorted(self.hashes, hashes[at], side) for side in ("left", "right"))
         shared = high - low
         ends = np.cumsum(shared)
         if not ends.size or not ends[-1]:
-            return set()
+            return none
         entry = np.arange(ends[-1]) + np.repeat(low - (ends - shared), shared)
-        place, passage = np.repeat(at, shared), self.passage[entry]
-        diagonal = place - self.position[entry]
-        width = self.budgets[passage] + 1
-        band = diagonal // width
-        found: set = set()
+        passage = self.passage[entry]
+        band = (np.repeat(at, shared) - self.position[entry]) // (self.budgets[passage] + 1)
         # Each Q-gram counts in the two bands that hold its diagonal: [band, band + 1] and [band - 1, band].
         key = np.concatenate([passage, passage]) * (1 << 40) + np.concatenate([band, band - 1]) + (1 << 39)
         keys, counts = np.unique(key, return_counts=True)
         passages, bands = keys >> 40, (keys & ((1 << 40) - 1)) - (1 << 39)
-        for i in np.flatnonzero(counts >= self.bounds[passages]).tolist():
-            p = int(passages[i])
-            if self.item_of[p] in found:
-                continue
-            budget, size = int(self.budgets[p]), self.codes[p].size
-            start = int(bands[i]) * (budget + 1) - budget
-            region = codes[max(start, 0) : start + size + 4 * budget + 2]
-            if aligned(self.codes[p], region, budget):
-                found.add(self.item_of[p])
-        return found
+        enough = counts >= self.bounds[passages]
+        passages = passages[enough]
+        return passages, bands[enough] * (self.budgets[passages] + 1)
 
 
 def benchmark_blocks(benchmark: DataFrame, item_col: str, text_col: str) -> Iterator[PassageIndex]:
@@ -183,10 +222,8 @@ def scanner(index, text_at: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             known = batch.column(batch.num_columns - 1)
-            items = [
-                sorted({*before.as_py(), *(index.value.items_in(text.as_py()) if text.is_valid else ())}, key=lambda x: (x is not None, x))
-                for text, before in zip(batch.column(text_at), known)
-            ]
+            found = index.value.items_in(text.as_py() or "" for text in batch.column(text_at))
+            items = [sorted(own.union(before.as_py()), key=lambda x: (x is not None, x)) for own, before in zip(found, known)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(items, known.type)], schema=batch.schema)
 
     return run

@@ -120,10 +120,15 @@ def slow_edit_distance(passage, region):
 
 def test_alignment_equals_the_full_table():
     random = np.random.default_rng(4)
-    for _ in range(60):
-        passage, region = random.integers(0, 3, 12), random.integers(0, 3, 20)
-        distance = slow_edit_distance(passage.tolist(), region.tolist())
-        assert [contamination.aligned(passage, region, b) for b in range(8)] == [distance <= b for b in range(8)]
+    sizes = random.integers(6, 13, 60)
+    passages, regions = np.full((60, 12), contamination.NO_CHARACTER), np.full((60, 44), contamination.NO_CHARACTER)
+    distances = []
+    for passage, region, size in zip(passages, regions, sizes):
+        passage[:size], region[12:32] = random.integers(0, 3, size), random.integers(0, 3, 20)
+        distances.append(slow_edit_distance(passage[:size].tolist(), region[12:32].tolist()))
+    for budget in range(8):
+        found = contamination.aligned(passages, sizes, regions, np.full(60, budget))
+        assert found.tolist() == [d <= budget for d in distances]
 
 
 def test_encoding_equals_the_tokenizer_and_decodes_to_the_text(spark):
