@@ -2,11 +2,10 @@
 
 A logistic regression learns, from PRs closed before a cutoff, which ones got
 merged, and scores every open PR with a merge probability.  Features use only
-what is known when a PR is opened.  By default they are the title's words and
-its leading word (the conventional-commit type such as ``fix`` or ``perf``):
-on held-out PRs, repository, author and creation time carried no signal of
-their own and made the model overfit, so they are opt-in
-(``categorical=ALL_CATEGORICAL``).  Categorical values and title words are
+what is known when a PR is opened: the title's words and its leading word (the
+conventional-commit type such as ``fix`` or ``perf``), and also repository,
+author and creation time if they help to rank the newer PRs closed before the
+cutoff (or as ``categorical`` says).  Categorical values and title words are
 hashed into a fixed-size vector (feature hashing), so no vocabulary is
 collected on the driver and the model size does not grow with the number of
 authors or repositories.  Training runs as Spark ML's distributed
@@ -37,7 +36,7 @@ log = logging.getLogger(__name__)
 
 HASHED_FEATURES = 1 << 14
 TITLE_FEATURES = 1 << 12
-# Categorical inputs: the default set, and every allowed one.
+# Categorical inputs: the small set, and every allowed one.
 DEFAULT_CATEGORICAL = ("f_title_head",)
 ALL_CATEGORICAL = ("f_repo", "f_author", "f_title_head", "f_hour", "f_weekday")
 
@@ -110,9 +109,31 @@ def default_cutoff(fct_prs: DataFrame):
     return collect_instant(closed, F.timestamp_micros(F.percentile_approx(F.unix_micros("created_at"), 0.7)))
 
 
-def pr_merge_prediction(fct_prs: DataFrame, cutoff, categorical=DEFAULT_CATEGORICAL) -> tuple[DataFrame, PipelineModel]:
-    """Scores for every open PR, and the fitted model."""
+def choose_categorical(features: DataFrame, cutoff) -> tuple[str, ...]:
+    """The categorical inputs that rank best within the PRs closed before ``cutoff``.
+
+    Each choice learns from the older 70 percent of them and is judged on the newer ones, so PRs
+    held out after the cutoff play no part.  The small set is kept where there is nothing to judge by.
+    """
+    closed = features.where((F.col("state") == "closed") & (F.col("created_at") < utc_instant(cutoff)))
+    if closed.isEmpty():
+        return DEFAULT_CATEGORICAL
+    middle = default_cutoff(closed)
+    older, newer = training_rows(closed, middle), held_out_rows(closed, middle)
+    if older.isEmpty():
+        return DEFAULT_CATEGORICAL
+    quality = {
+        inputs: held_out_quality(merge_pipeline(inputs).fit(older), newer).first()["auc"] or 0.0
+        for inputs in (DEFAULT_CATEGORICAL, ALL_CATEGORICAL)
+    }
+    log.info("area under ROC before the cutoff by inputs: %s", quality)
+    return max(quality, key=quality.get)
+
+
+def pr_merge_prediction(fct_prs: DataFrame, cutoff, categorical=None) -> tuple[DataFrame, PipelineModel]:
+    """Scores for every open PR, and the fitted model; the inputs are chosen on PRs before ``cutoff`` unless given."""
     features = prediction_features(fct_prs)
+    categorical = categorical or choose_categorical(features, cutoff)
     model = merge_pipeline(categorical).fit(training_rows(features, cutoff))
     scores = merge_probability(model, features.where(F.col("state") == "open")).select("pr_id", "merge_probability")
     return scores, model
