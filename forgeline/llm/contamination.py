@@ -2,7 +2,8 @@
 
 Texts are compared as characters, in lower case and with single spaces.  A
 benchmark item is cut into overlapping passages of at most ``PASSAGE``
-characters.  A passage of m characters with an edit budget of e shares at least
+characters.  They start at most one edit budget apart, so an excerpt of that
+length is found wherever it starts in the item.  A passage of m characters with an edit budget of e shares at least
 ``m - Q + 1 - Q * e`` of its Q-grams with any region that e edits turn into it,
 and the shared ones lie on at most e + 1 neighbouring diagonals (position in the
 document minus position in the passage).
@@ -10,10 +11,11 @@ document minus position in the passage).
 So each document is scanned once: regions with too few benchmark Q-grams for any
 passage are skipped; in the rest, shared Q-grams are counted per passage in
 diagonal bands of 2(e + 1), each overlapping the next by half, and a band that
-reaches the bound is verified by a banded alignment.
+reaches the bound is verified by a banded alignment.  Of an item's bands, the one
+with the most shared Q-grams comes first, and the others only if that one fails.
 
 The benchmark's passages go to every task in blocks of at most ``BLOCK``
-characters, one scan for each block, so what is sent never grows with its size.
+characters in all, one scan for each block, so what is sent never grows with its size.
 """
 
 from __future__ import annotations
@@ -32,9 +34,11 @@ Q = 8
 PASSAGE = 160
 #: Edits per character of a passage.
 EDIT_RATE = 0.1
+#: Characters from the start of one passage to the next.
+STEP = int(EDIT_RATE * PASSAGE)
 #: Shorter items hold too little to tell a copy from chance; they are left out.
 SHORTEST = 48
-BLOCK = 4_000_000
+BLOCK = 8_000_000
 #: Hash bits that a first look at each Q-gram uses.
 LOOK_BITS = 22
 #: Regions that are aligned together.
@@ -53,6 +57,12 @@ def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "replace"), "<u4")
 
 
+def passage_starts(size: int) -> list[int]:
+    """Where the passages of an item of so many characters start."""
+    last = max(size - PASSAGE, 0)
+    return [*range(0, last, STEP), last]
+
+
 def qgram_hashes(codes: np.ndarray) -> np.ndarray:
     """A 64-bit hash of every 8 neighbouring characters, from those of 1, 2 and 4."""
     factor = 0x9E3779B97F4A7C15
@@ -94,13 +104,13 @@ class PassageIndex:
     """The Q-grams of benchmark passages, sorted, with where each one occurs."""
 
     def __init__(self, items: list[tuple[object, str]]):
-        self.item_of, cut = [], []
-        for item, text in items:
+        self.items, numbers, cut = [item for item, _ in items], [], []
+        for number, (_, text) in enumerate(items):
             codes = code_points(text)
-            last = max(codes.size - PASSAGE, 0)
-            for start in sorted({*range(0, last, PASSAGE // 2), last}):
-                self.item_of.append(item)
+            for start in passage_starts(codes.size):
+                numbers.append(number)
                 cut.append(codes[start : start + PASSAGE])
+        self.item_of = np.array(numbers, np.int64)
         self.sizes = np.array([c.size for c in cut], np.int64)
         self.budgets = (EDIT_RATE * self.sizes).astype(np.int64)
         self.bounds = self.sizes - Q + 1 - Q * self.budgets
@@ -118,34 +128,44 @@ class PassageIndex:
 
     def items_in(self, texts: Iterable[str]) -> list[set]:
         """For each text, the items of which it holds a passage."""
-        found, waiting, size = [], [], 0
+        all_codes, regions = [], [np.zeros((5, 0), np.int64)]
+        size = 0
         for row, text in enumerate(texts):
-            found.append(set())
             codes = code_points(normalized(text))
-            passages, starts = self.candidates(codes)
-            for at in range(0, passages.size, TOGETHER):
-                some = passages[at : at + TOGETHER]
-                places = starts[at : at + TOGETHER, None] + np.arange(PASSAGE + WIDEST - 1)
-                inside = (places >= 0) & (places < codes.size)
-                regions = np.where(inside, codes[np.clip(places, 0, codes.size - 1)], np.uint32(NO_CHARACTER))
-                waiting.append((np.full(some.size, row), some, regions))
-                size += some.size
-                if size >= TOGETHER:
-                    self.verify(waiting, found)
-                    waiting, size = [], 0
-        if waiting:
-            self.verify(waiting, found)
+            passages, starts, counts = self.candidates(codes)
+            # Sorted by item, with the likeliest region of each item first.
+            order = np.lexsort((-counts, self.item_of[passages]))
+            passages, starts = passages[order], starts[order]
+            items = self.item_of[passages]
+            later = np.append(False, items[1:] == items[:-1])[: items.size]
+            regions.append(np.stack([np.full(items.size, row), items, passages, starts + size, later]))
+            all_codes.append(codes)
+            size += codes.size
+        found: list[set] = [set() for _ in all_codes]
+        if not size:
+            return found
+        codes, sizes = np.concatenate(all_codes), np.array([c.size for c in all_codes])
+        ends = np.cumsum(sizes)
+        rows, items, passages, starts, later = np.concatenate(regions, axis=1)
+        pairs = rows * len(self.items) + items
+        known = np.zeros(0, np.int64)
+        for turn in (0, 1):
+            left = np.flatnonzero((later == turn) & ~np.isin(pairs, known))
+            for at in range(0, left.size, TOGETHER):
+                some = left[at : at + TOGETHER]
+                places = starts[some, None] + np.arange(PASSAGE + WIDEST - 1)
+                end, own = ends[rows[some], None], passages[some]
+                inside = (places >= end - sizes[rows[some], None]) & (places < end)
+                there = np.where(inside, codes[np.clip(places, 0, size - 1)], np.uint32(NO_CHARACTER))
+                right = aligned(self.codes[own], self.sizes[own], there, self.budgets[own])
+                known = np.union1d(known, pairs[some[right]])
+        for row, item in zip(*(x.tolist() for x in np.divmod(known, max(len(self.items), 1)))):
+            found[row].add(self.items[item])
         return found
 
-    def verify(self, waiting: list[tuple[np.ndarray, ...]], found: list[set]) -> None:
-        rows, passages, regions = map(np.concatenate, zip(*waiting))
-        right = aligned(self.codes[passages], self.sizes[passages], regions, self.budgets[passages])
-        for row, passage in zip(rows[right].tolist(), passages[right].tolist()):
-            found[row].add(self.item_of[passage])
-
-    def candidates(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Passages that share enough Q-grams with a band of the text, and the first diagonal of each band."""
-        none = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    def candidates(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Passages that share enough Q-grams with a band of the text, the band's first diagonal, and how many."""
+        none = (np.zeros(0, np.int64),) * 3
         if codes.size < Q or not self.hashes.size:
             return none
         hashes = qgram_hashes(codes)
@@ -175,17 +195,17 @@ class PassageIndex:
         passages, bands = keys >> 40, (keys & ((1 << 40) - 1)) - (1 << 39)
         enough = counts >= self.bounds[passages]
         passages = passages[enough]
-        return passages, bands[enough] * (self.budgets[passages] + 1)
+        return passages, bands[enough] * (self.budgets[passages] + 1), counts[enough]
 
 
 def benchmark_blocks(benchmark: DataFrame, item_col: str, text_col: str) -> Iterator[PassageIndex]:
-    """Indexes of at most ``BLOCK`` characters each (one item more at most)."""
+    """Indexes whose passages have at most ``BLOCK`` characters each (one item more at most)."""
     block, size = [], 0
     for item, text in benchmark.select(item_col, text_col).where(F.col(text_col).isNotNull()).toLocalIterator():
         text = normalized(text)
         if len(text) >= SHORTEST:
             block.append((item, text))
-            size += len(text)
+            size += len(passage_starts(len(text))) * min(len(text), PASSAGE)
         if size >= BLOCK:
             yield PassageIndex(block)
             block, size = [], 0

@@ -109,6 +109,13 @@ def test_benchmark_passages_are_found_also_when_edited(spark):
     assert contamination.benchmark_matches(docs, benchmark.limit(0)).where(F.size("benchmark_items") > 0).count() == 0
 
 
+def test_a_verbatim_excerpt_is_found_wherever_it_starts():
+    item = text_of(8, 239).strip().ljust(239, "x")
+    index = contamination.PassageIndex([(1, item)])
+    texts = [text_of(9, 300) + item[i : i + 160] + text_of(10, 300) for i in range(80)]
+    assert index.items_in([*texts, item[17:222], text_of(11, 900)]) == [{1}] * 81 + [set()]
+
+
 def slow_edit_distance(passage, region):
     row = [0] * (len(region) + 1)
     for i, a in enumerate(passage, 1):
