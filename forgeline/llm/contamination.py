@@ -36,8 +36,8 @@ PASSAGE = 160
 EDIT_RATE = 0.1
 #: Characters from the start of one passage to the next.
 STEP = int(EDIT_RATE * PASSAGE)
-#: Shorter items hold too little to tell a copy from chance; they are left out.
-SHORTEST = 48
+#: Shorter items hold too little to tell an edited copy from chance; they must occur unedited.
+EDITED = 48
 BLOCK = 8_000_000
 #: Hash bits that a first look at each Q-gram uses.
 LOOK_BITS = 22
@@ -112,7 +112,7 @@ class PassageIndex:
                 cut.append(codes[start : start + PASSAGE])
         self.item_of = np.array(numbers, np.int64)
         self.sizes = np.array([c.size for c in cut], np.int64)
-        self.budgets = (EDIT_RATE * self.sizes).astype(np.int64)
+        self.budgets = np.where(self.sizes < EDITED, 0, EDIT_RATE * self.sizes).astype(np.int64)
         self.bounds = self.sizes - Q + 1 - Q * self.budgets
         self.codes = np.full((len(cut), PASSAGE), NO_CHARACTER, np.uint32)
         for row, codes in zip(self.codes, cut):
@@ -203,7 +203,7 @@ def benchmark_blocks(benchmark: DataFrame, item_col: str, text_col: str) -> Iter
     block, size = [], 0
     for item, text in benchmark.select(item_col, text_col).where(F.col(text_col).isNotNull()).toLocalIterator():
         text = normalized(text)
-        if len(text) >= SHORTEST:
+        if len(text) >= Q:
             block.append((item, text))
             size += len(passage_starts(len(text))) * min(len(text), PASSAGE)
         if size >= BLOCK:
@@ -223,9 +223,10 @@ def benchmark_matches(
 ) -> DataFrame:
     """All rows and columns of ``docs`` with ``benchmark_items``, the sorted ids of the items found in the text.
 
-    Null and empty texts contain nothing, and neither does any text if the benchmark is empty.  Null or
-    short benchmark texts (under ``SHORTEST`` characters) are left out; an item without an id counts as
-    found without being listed as more than a null.  A column already named ``benchmark_items`` is replaced.
+    Null and empty texts contain nothing, and neither does any text if the benchmark is empty.  Items
+    under ``EDITED`` characters are found where they occur whole and unedited; null ones and those under ``Q``
+    characters, a word or so, are left out.  An item without an id counts as found without being listed as
+    more than a null.  A column already named ``benchmark_items`` is replaced.
     """
     docs = docs.drop("benchmark_items")
     items = StructField("benchmark_items", ArrayType(benchmark.schema[item_col].dataType))

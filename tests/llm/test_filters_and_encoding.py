@@ -116,6 +116,13 @@ def test_a_verbatim_excerpt_is_found_wherever_it_starts():
     assert index.items_in([*texts, item[17:222], text_of(11, 900)]) == [{1}] * 81 + [set()]
 
 
+def test_short_items_are_found_whole_and_unedited(spark):
+    items = [(1, "Who wrote Faust?"), (2, "12345678"), (3, text_of(12, 47))]
+    texts = ["q: who  wrote faust? a: goethe", "who wrote fausts", "0123456789", text_of(13, 90) + items[2][1] + "k"]
+    found = contamination.benchmark_matches(spark.createDataFrame(list(enumerate(texts)), DOCS), spark.createDataFrame(items, "item_id long, text string"))
+    assert [r.benchmark_items for r in found.orderBy("doc_id").collect()] == [[1], [], [2], [3]]
+
+
 def slow_edit_distance(passage, region):
     row = [0] * (len(region) + 1)
     for i, a in enumerate(passage, 1):
