@@ -8,12 +8,15 @@ Exchange clustering finds the classes: starting from a plain deal, words move to
 the class that raises the likelihood of the training text most.  Every round
 counts anew, over the whole corpus, which classes each word follows and precedes.
 
-The words that move are those with at least one in ``MOVING`` of all training
-tokens, so there are at most ``MOVING`` of them whatever the corpus holds, and
-what a round collects has a fixed size.  All other words, unseen ones included,
-form a class of their own; they are skipped as context, so the class of the last
-frequent word still tells what comes next.  Their counts, over all documents,
-are joined to the texts by a 64-bit hash of the word and never leave the cluster.
+The words that move in these rounds are those with at least one in ``MOVING`` of
+all training tokens, so there are at most ``MOVING`` of them whatever the corpus
+holds, and what a round collects has a fixed size.  Every other word seen more
+than once then joins the class that fits its neighbours best.  Those words, their
+neighbours and their classes are tables that never leave the cluster, keyed by a
+64-bit hash of the word; only the class transitions are sent to them.
+
+Words seen once and unseen ones form a class of their own; they are skipped as
+context, so the class of the last repeated word still tells what comes next.
 
 Class transitions are smoothed towards the classes' shares, rare words by half a
 count each with one more share for all unseen words; the probabilities of all
@@ -25,7 +28,6 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -113,6 +115,15 @@ def xlogx(x: np.ndarray) -> np.ndarray:
     return x * np.log(np.maximum(x, 1e-300))
 
 
+def joining_gains(before: np.ndarray, after: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """How much the likelihood rises if words (see ``exchange``) are added to each class."""
+    free, gain = pairs.shape[0] - 2, 0.0
+    for counts, table in ((after, pairs[:free]), (before, pairs[:, :free].T)):
+        sums, all_of = counts.sum(axis=1), table.sum(axis=1)
+        gain = gain + (xlogx(table + counts[:, None]) - xlogx(table)).sum(axis=2) - xlogx(all_of + sums[:, None]) + xlogx(all_of)
+    return gain
+
+
 def exchange(classes: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
     """One pass over the frequent words, each moving to its best class; returns the new classes.
 
@@ -126,10 +137,9 @@ def exchange(classes: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.n
     for start in range(0, classes.size - 2, BATCH):
         words = np.arange(start, min(start + BATCH, classes.size - 2))
         own, here = classes[words], np.arange(words.size)
-        gain = np.zeros((words.size, free))
+        gain = joining_gains(before[words], after[words], pairs)
         for counts, table in ((after[words], pairs[:free]), (before[words], pairs[:, :free].T)):
             sums, all_of = counts.sum(axis=1), table.sum(axis=1)
-            gain += (xlogx(table + counts[:, None]) - xlogx(table)).sum(axis=2) - xlogx(all_of + sums[:, None]) + xlogx(all_of)
             # In its own class a word is counted already: what it adds is what would go with it.
             without, rest = np.maximum(table[own] - counts, 0), np.maximum(all_of[own] - sums, 0)
             stay = (xlogx(table[own]) - xlogx(without)).sum(axis=1) - xlogx(all_of[own]) + xlogx(rest)
@@ -148,16 +158,6 @@ def exchange(classes: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.n
     return classes
 
 
-@dataclass
-class ClassModel:
-    """Log10 probabilities of class transitions and of frequent words within their classes."""
-
-    classes: np.ndarray
-    transitions: np.ndarray
-    emissions: np.ndarray
-    base: np.ndarray
-
-
 def count_contexts(coded: DataFrame, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """``before`` and ``after`` (see ``exchange``) over all training texts."""
     words, total = classes.size, int(classes.max()) + 1
@@ -198,19 +198,97 @@ def learn_classes(coded: DataFrame, frequent: int, classes: int = CLASSES) -> tu
     return found
 
 
-def score_coded(model: ClassModel, other: int, end: int):
-    """Sums over the frequent words and the end of each text, and the transitions to all its words."""
+def place_words(coded: DataFrame, classes: np.ndarray, pairs: np.ndarray) -> DataFrame:
+    """``key, n, class`` of all training words that are not frequent; those seen once are in the class after the learned ones."""
+    other, end, total = classes.size - 2, classes.size - 1, pairs.shape[0]
+    sent = coded.sparkSession.sparkContext.broadcast((classes, pairs))
+
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        of = sent.value[0]
+        for batch in batches:
+            found = [np.zeros(0, np.int64)]
+            for text in batch.column(0):
+                codes = np.frombuffer(text.as_buffer(), "<i4")
+                rare = np.flatnonzero(codes == other)
+                following = np.minimum.accumulate(np.where(codes != other, np.arange(codes.size), codes.size)[::-1])[::-1]
+                found.append(of[contexts_before(codes, other, end)[rare]] * total + of[codes[following[rare]]])
+            keys = batch.column(1).flatten()
+            yield pa.RecordBatch.from_arrays([keys, pa.array(np.concatenate(found), pa.int32())], names=["key", "between"])
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = sent.value[1]
+        # An empty class would draw all of them at once, whatever their neighbours.
+        used = table[:, : total - 2].sum(axis=0) > 0
+        for batch in batches:
+            lists = batch.column(1)
+            between, sizes = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
+            starts, best = np.cumsum(sizes) - sizes, np.full(sizes.size, total - 2)
+            repeated = np.flatnonzero(sizes > 1)
+            for at in range(0, repeated.size, BATCH):
+                words = repeated[at : at + BATCH]
+                tokens = np.concatenate([between[starts[w] : starts[w] + sizes[w]] for w in words])
+                word, counts = np.repeat(np.arange(words.size), sizes[words]), np.zeros((2, words.size, total))
+                np.add.at(counts[0], (word, tokens // total), 1)
+                np.add.at(counts[1], (word, tokens % total), 1)
+                best[words] = np.where(used, joining_gains(*counts, table), -np.inf).argmax(axis=1)
+            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(best, pa.int32())]
+            yield pa.RecordBatch.from_arrays(columns, names=["key", "n", "class"])
+
+    training = coded.where(~F.col("held_out")).select("codes", "others")
+    lists = training.mapInArrow(neighbours, "key long, between int").groupBy("key").agg(F.collect_list("between").alias("between"))
+    return lists.mapInArrow(place, "key long, n long, class int")
+
+
+def sum_coded(classes: np.ndarray, base: np.ndarray, shares: np.ndarray):
+    """Sums over the frequent words and the end of each text, and the classes of its words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sums = []
             for text in batch.column(3):
                 codes = np.frombuffer(text.as_buffer(), "<i4")
-                steps = model.transitions[model.classes[contexts_before(codes, other, end)], model.classes[codes]]
-                rare = int((codes == other).sum())
-                sums.append((codes.size, rare, float(model.base[codes].sum()), float(steps.sum() + model.emissions[codes].sum())))
+                rare = int((codes == classes.size - 2).sum())
+                sums.append((codes.size, rare, float(base[codes].sum()), float(shares[codes].sum()), classes[codes].astype(np.uint8).tobytes()))
             columns = [pa.array(c) for c in zip(*sums)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], *columns], names=["row", "id", "held_out", "n", "rare", "base", "model"])
+            names = ["row", "id", "held_out", "n", "rare", "base", "model", "classes"]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], *columns], names=names)
+
+    return run
+
+
+def fill_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Puts the classes of words that are not frequent, in the last column, where they belong in the text."""
+    for batch in batches:
+        filled = []
+        for text, placed in zip(batch.column(batch.num_columns - 2), batch.column(batch.num_columns - 1)):
+            classes = np.frombuffer(text.as_buffer(), np.uint8).copy()
+            if placed.is_valid and len(placed):
+                places, own = np.divmod(placed.values.to_numpy(), CLASSES)
+                classes[np.flatnonzero(classes == CLASSES)[places]] = own
+            filled.append(classes.tobytes())
+        yield pa.RecordBatch.from_arrays([*batch.columns[:-2], pa.array(filled, pa.binary())], names=batch.schema.names[:-1])
+
+
+def count_transitions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pairs = np.zeros((CLASSES + 2, CLASSES + 2), np.int64)
+    for batch in batches:
+        for text in batch.column(0):
+            classes = np.frombuffer(text.as_buffer(), np.uint8)
+            np.add.at(pairs, (contexts_before(classes, CLASSES, CLASSES + 1), classes), 1)
+    yield pa.RecordBatch.from_arrays([pa.array([pairs.tobytes()], pa.binary())], names=["counts"])
+
+
+def add_transitions(steps: np.ndarray):
+    """Adds the transitions between all words of a text, in the last column, to its score in the one before."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sums = []
+            for text in batch.column(batch.num_columns - 1):
+                classes = np.frombuffer(text.as_buffer(), np.uint8)
+                sums.append(float(steps[contexts_before(classes, CLASSES, CLASSES + 1), classes].sum()))
+            score = batch.column(batch.num_columns - 2).to_numpy() + np.array(sums)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-2], pa.array(score)], names=batch.schema.names[:-1])
 
     return run
 
@@ -246,35 +324,51 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     coded = spark.read.parquet(f"{folder}/coded")
 
     missing = total + 0.5 * (kinds + 1)
-    rare_tokens, rare_kinds = tokens - number.sum(), seen - other
-    if texts:
-        classes, pairs = learn_classes(coded, other)
-        of_class = pairs.sum(axis=0)
-        shares = (of_class + 1) / (of_class.sum() + of_class.size)
-        transitions = np.log10((pairs + PRIOR * shares) / (pairs.sum(axis=1, keepdims=True) + PRIOR))
-        emissions = np.append(np.log10(number / np.bincount(classes[:other], number, of_class.size)[classes[:other]]), [0.0, 0.0])
-    else:
-        classes, transitions, emissions = np.zeros(2, np.int64), np.full((1, 1), math.log10(0.5)), np.zeros(2)
+    classes, pairs = learn_classes(coded, other) if texts else (np.array([CLASSES, CLASSES + 1]), np.zeros((CLASSES + 2, CLASSES + 2)))
+    place_words(coded, classes, pairs).write.parquet(f"{folder}/placed")
+    placed = spark.read.parquet(f"{folder}/placed")
     base = np.append(np.log10((number + 0.5) / missing), [0.0, math.log10((texts + 0.5) / missing)])
-    model = spark.sparkContext.broadcast(ClassModel(classes, transitions, emissions, base))
-    sums = StructType.fromDDL("row long, n long, rare long, base double, model double").fields
-    scored = coded.select("row", "id", "held_out", "codes").mapInArrow(
-        lambda batches: score_coded(model.value, other, end)(batches), StructType([sums[0], *schema, *sums[1:]])
+    sent = spark.sparkContext.broadcast((classes, base, np.append(np.log10(number), [0.0, 0.0])))
+    sums = StructType.fromDDL("row long, n long, rare long, base double, model double, classes binary").fields
+    summed = coded.select("row", "id", "held_out", "codes").mapInArrow(
+        lambda batches: sum_coded(*sent.value)(batches), StructType([sums[0], *schema, *sums[1:]])
     )
-    known = F.coalesce("n", F.lit(0))
+    smoothed, learned = F.log10(F.coalesce("n", F.lit(0)) + 0.5), F.col("class") < CLASSES
     others = (
-        coded.select("row", F.explode("others").alias("key"))
-        .join(counts.select("key", "n"), "key", "left")
+        coded.select("row", F.posexplode("others").alias("place", "key"))
+        .join(placed, "key", "left")
         .groupBy("row")
-        .agg(F.sum(F.log10(known + 0.5)).alias("logs"), F.count("n").alias("known"))
+        .agg(
+            F.sum(smoothed).alias("logs"),
+            F.sum(F.when(learned, F.log10("n")).otherwise(smoothed)).alias("shares"),
+            F.count("n").alias("known"),
+            F.collect_list(F.when(learned, F.col("place").cast("long") * CLASSES + F.col("class"))).alias("placed"),
+        )
     )
-    logs, rare = F.coalesce("logs", F.lit(0.0)), F.col("rare")
-    return scored.join(others, "row", "left").select(
+    joined = summed.join(others, "row", "left").select(
         F.col("id").alias(id_col),
         "held_out",
         F.col("n").alias("n_tokens"),
-        (F.col("n") - rare - (0 if texts else 1) + F.coalesce("known", F.lit(0))).alias("n_known"),
+        (F.col("n") - F.col("rare") - (0 if texts else 1) + F.coalesce("known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") + logs - rare * math.log10(missing)).alias("base_score"),
-        (F.col("model") + logs - rare * math.log10(rare_tokens + 0.5 * (rare_kinds + 1))).alias("score"),
+        (F.col("base") + F.coalesce("logs", F.lit(0.0)) - F.col("rare") * math.log10(missing)).alias("base_score"),
+        (F.col("model") + F.coalesce("shares", F.lit(0.0))).alias("score"),
+        "classes",
+        "placed",
     )
+    joined.mapInArrow(fill_classes, joined.drop("placed").schema).write.option("compression", "zstd").parquet(f"{folder}/classed")
+    classed = spark.read.parquet(f"{folder}/classed")
+
+    parts = classed.where(~F.col("held_out")).select("classes").mapInArrow(count_transitions, "counts binary").rdd
+    if texts:
+        pairs = parts.map(lambda r: np.frombuffer(r.counts, np.int64)).treeReduce(np.add).reshape(pairs.shape).astype(np.float64)
+        of_class = pairs.sum(axis=0)
+        shares = (of_class + 1) / (of_class.sum() + of_class.size)
+        steps = np.log10((pairs + PRIOR * shares) / (pairs.sum(axis=1, keepdims=True) + PRIOR))
+        # A word's share of its class; of words seen once there are as many as tokens, and one more stands for the unseen.
+        once = of_class[CLASSES]
+        steps -= np.log10([*np.maximum(of_class[:CLASSES], 1), once + 0.5 * (once + 1), 1])
+    else:
+        steps = np.full(pairs.shape, math.log10(0.5))
+        steps[:, CLASSES] -= math.log10(0.5)
+    return classed.mapInArrow(add_transitions(steps), classed.drop("classes").schema)

@@ -79,6 +79,19 @@ def test_scores_count_whole_texts_and_beat_the_base_on_held_out_ones(spark):
     assert sum(r.score for r in unheard) > sum(r.base_score for r in unheard) + 0.2 * sum(r.n_tokens for r in unheard)
 
 
+def test_repeated_words_have_learned_classes_however_large_the_corpus(spark, monkeypatch):
+    random = np.random.default_rng(6)
+    # Made-up texts where words of two kinds take turns; all but four words are too rare to move in the rounds.
+    kinds = [[f"{c}{i}" for i in range(102)] for c in "ab"]
+    shares = np.array([0.25, 0.25] + [0.005] * 100)
+    texts = [(i, " ".join(random.choice(kinds[(i + n) % 2], p=shares) for n in range(60))) for i in range(300)]
+    monkeypatch.setattr(class_ngrams, "MOVING", 20)
+    rows = spark.createDataFrame(texts, "doc_id long, text string")
+    got = [r for r in class_ngrams.score_texts(rows, F.col("doc_id") % 5 == 1).collect() if r.held_out]
+    # Knowing whose turn it is halves the choice: log10(2) a word.
+    assert sum(r.score - r.base_score for r in got) > 0.27 * sum(r.n_tokens for r in got)
+
+
 def test_scores_of_an_empty_table_and_without_training_texts(spark):
     rows = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     assert class_ngrams.score_texts(rows.limit(0), F.lit(False)).count() == 0
