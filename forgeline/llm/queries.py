@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgeline.llm import bpe, class_ngrams, contamination, line_dedup, passage_dedup, simhash, top_k, toxicity, url_filter
+from forgeline.llm import bpe, class_ngrams, contamination, line_dedup, manifest, passage_dedup, phrases, quality, simhash, top_k, toxicity, url_filter
 from forgeline.sources.tables import read_table
 
 #: Hosts and paths that are accepted or rejected whatever the models say.
@@ -78,3 +79,22 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 50 words or more that nearly repeat one of an earlier document."""
     return passage_dedup.repeated_passages(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests that vouch for every document, and whether a copy in which a fifth lost its capitals still passes."""
+    docs = read_table(spark, tables_dir, "documents")
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, lowered).otherwise(F.col("text"))
+    return manifest.verify_rows(docs, ["doc_id", "source", "lang", "n_chars", "text"], {"text": changed})
+
+
+def document_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents read like those labelled as good, with plain counts of each."""
+    good = read_table(spark, tables_dir, "labels").where(F.col("quality") == 1)
+    return quality.judge_quality(read_table(spark, tables_dir, "documents"), good)
