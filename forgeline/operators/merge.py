@@ -1,31 +1,34 @@
-"""Keyed Parquet tables that merge changes by rewriting only touched buckets.
-
-A keyed table is a Parquet dataset partitioned by ``_bucket``, a hash of the
-key modulo a fixed bucket count.  Merging a batch of changes (new versions of
-some keys, and keys to delete):
-
-1. writes the changes to a scratch folder, so they are computed once, and
-   finds the buckets the changed keys hash to;
-2. reads those buckets, drops the changed keys and adds the new versions;
-3. writes that result to a scratch folder first, so the final write never
-   reads the files it replaces (and the merge's lineage is cut);
-4. overwrites exactly those buckets (dynamic partition overwrite).  Buckets
-   left with no rows are replaced with an empty file.
-
-Untouched buckets are neither read nor written, so the cost of a merge follows
-the size of the change, not of the table.  Re-running a merge with the same
-changes produces the same table.
+"""Keyed tables: merging changes costs what the change costs, not what the table holds.
+
+The rows of a keyed table are divided into buckets by a hash of their key.  A
+merge writes the buckets that its keys fall into anew and leaves all others as
+they are.  Files are never changed (see ``versions``), so a merge that stops on
+the way changes nothing, and merging the same rows again gives the same table.
+
+The number of buckets is stored with the table and doubles as it grows.  Buckets
+are split when a merge touches them next; until then their old files are read.
+
+``append`` is for frequent small batches: it only adds a file.  Readers pick the
+newest version of each key, and ``settle`` sorts the added rows into the buckets.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgeline.session import path_exists
+from forgeline.operators.dedup import latest_per_key
+from forgeline.operators.versions import Part, Version, VersionedTable
+from forgeline.session import removed_afterwards
 
-BUCKET = "_bucket"
-DEFAULT_BUCKETS = 64
+DEFAULT_BUCKETS = 16
+#: Rows of a bucket before the number of buckets doubles.
+BUCKET_ROWS = 1_000_000
+#: The part that added rows are in.
+ADDED = "added"
+GONE = "_gone"
 
 
 def key_bucket(key: Column, buckets: int) -> Column:
@@ -33,86 +36,104 @@ def key_bucket(key: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
+def holds(part: Part, buckets: int, touched: set[int]) -> bool:
+    """Whether a part may have keys of the ``touched`` ones of ``buckets``.  It is named by its count of buckets and its own."""
+    count, _, bucket = part.name.partition("-")
+    return any(t % int(count) == int(bucket) for t in touched)
+
+
 class KeyedTable:
-    """A Parquet table at ``path`` keyed by ``key`` and bucketed for merges."""
+    """A table at ``path`` with one row for each value of ``key``.
+
+    ``newest`` orders versions of a key that were added, the best first; only tables that use ``append`` need it.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, key: str, buckets: int = DEFAULT_BUCKETS, schema=None):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.key = key
-        self.buckets = buckets
-        self._schema = None
-        if schema is not None:
-            self._schema = self._bucketed(spark.createDataFrame([], schema)).schema
+    def __init__(self, spark: SparkSession, path: str, key: str, buckets: int = DEFAULT_BUCKETS, newest: Sequence[Column] = ()):
+        self.spark, self.path, self.key, self.buckets, self.newest = spark, path.rstrip("/"), key, buckets, newest
+        self.files = VersionedTable(spark, self.path)
 
     def exists(self) -> bool:
-        """True when the table's folder exists."""
-        return path_exists(self.spark, self.path)
+        return self.files.exists()
 
-    def _bucketed(self, df: DataFrame) -> DataFrame:
-        return df.withColumn(BUCKET, key_bucket(F.col(self.key), self.buckets))
+    def _write(self, rows: DataFrame, buckets: int) -> tuple[Part, ...]:
+        return self.files.write(rows, F.concat(F.lit(f"{buckets}-"), key_bucket(F.col(self.key), buckets)))
 
-    def create(self, df: DataFrame) -> "KeyedTable":
-        """Write ``df`` as the whole table, replacing anything there."""
-        bucketed = self._bucketed(df)
-        self._schema = bucketed.schema
-        bucketed.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(self.path)
+    def create(self, rows: DataFrame) -> "KeyedTable":
+        """Make ``rows`` the whole table, replacing anything there."""
+        self.files.commit(rows.schema, self._write(rows, self.buckets), {"buckets": self.buckets})
         return self
 
-    def _stored(self) -> DataFrame:
-        """The stored rows with their bucket column (schema known even when empty)."""
-        reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
-        return reader.parquet(self.path)
+    def _newest(self, rows: DataFrame, version: Version) -> DataFrame:
+        added = any(p.name == ADDED for p in version.parts)
+        return latest_per_key(rows, [self.key], self.newest) if added else rows
 
     def read(self) -> DataFrame:
-        return self._stored().drop(BUCKET)
+        version = self.files.current()
+        return self._newest(self.files.read(version), version)
 
-    def _in_buckets(self, keys: DataFrame) -> tuple[DataFrame, list[int]]:
-        """The stored rows of the buckets that ``keys`` fall into, and the buckets (at most the bucket count).
-
-        The numbers go into the query as literals, so the scan skips all other buckets' files.
-        """
-        touched = sorted(r[0] for r in keys.select(key_bucket(F.col(self.key), self.buckets)).distinct().collect())
-        return self._stored().where(F.col(BUCKET).isin(touched)), touched
+    def _touched(self, keys: DataFrame, buckets: int) -> set[int]:
+        """The buckets that ``keys`` fall into, at most all."""
+        return {r[0] for r in keys.select(key_bucket(F.col(self.key), buckets)).distinct().collect()}
 
     def lookup(self, keys: DataFrame) -> DataFrame:
-        """The stored rows with a key in ``keys``."""
-        return self._in_buckets(keys)[0].drop(BUCKET).join(keys.select(self.key).distinct(), self.key, "left_semi")
-
-    def merge(self, upserts: DataFrame, deletes: DataFrame | None, scratch: str) -> "KeyedTable":
+        """The stored rows with a key in ``keys``; only their buckets are read."""
+        version = self.files.current()
+        buckets = version.notes["buckets"]
+        touched = self._touched(keys, buckets)
+        stored = self.files.read(version, lambda p: p.name == ADDED or holds(p, buckets, touched))
+        return self._newest(stored.join(keys.select(self.key).distinct(), self.key, "left_semi"), version)
+
+    def _replace(self, version: Version, keys: DataFrame, changed) -> None:
+        """Write the buckets of ``keys`` anew, with the rows that ``changed`` makes of theirs."""
+        buckets = version.notes["buckets"]
+        while sum(p.rows for p in version.parts) > buckets * BUCKET_ROWS:
+            buckets *= 2
+        touched = self._touched(keys, buckets)
+        old = {p for p in version.parts if p.name != ADDED and holds(p, buckets, touched)}
+        written = self._write(changed(self.files.read(version, old.__contains__)), buckets)
+        stay = [p for p in version.parts if p not in old and p.name != ADDED]
+        self.files.commit(version.schema, [*stay, *written], {"buckets": buckets}, after=version.number)
+
+    def merge(self, upserts: DataFrame, deletes: DataFrame | None = None, written: bool = False) -> "KeyedTable":
         """Replace or insert the rows of ``upserts`` and delete the keys in ``deletes``.
 
-        ``upserts`` has the table's columns and at most one row per key;
-        ``deletes`` has one column, the key.  ``scratch`` is a folder for this
-        table's merges alone; each merge replaces what the last one left there.
+        ``upserts`` has the table's columns and at most one row per key; ``deletes`` has the key.  They are read
+        several times, so they are written first unless ``written`` says that they come from files.
         """
-        columns = self.read().columns
-        # The changes are read three times below (keys, anti join, union); write
-        # them once so an expensive change plan is not computed three times.
-        upserts = upserts.select(*columns)
-        upserts.write.mode("overwrite").parquet(scratch + "/upserts")
-        upserts = self.spark.read.schema(upserts.schema).parquet(scratch + "/upserts")
-        changed = upserts.select(self.key)
+        self.settle()
+        version = self.files.current()
+        columns = version.schema.names
+        changes = upserts.select(*columns, F.lit(False).alias(GONE))
         if deletes is not None:
-            deletes = deletes.select(self.key)
-            deletes.write.mode("overwrite").parquet(scratch + "/deletes")
-            deletes = self.spark.read.schema(deletes.schema).parquet(scratch + "/deletes")
-            changed = changed.unionByName(deletes)
-        current, touched = self._in_buckets(changed)
-        kept = current.join(changed.distinct(), self.key, "left_anti")
-        merged = kept.select(*columns, BUCKET).unionByName(self._bucketed(upserts))
-
-        merged.write.mode("overwrite").parquet(scratch + "/rows")
-        staged = self.spark.read.schema(merged.schema).parquet(scratch + "/rows")
-        (
-            staged.hint("rebalance", BUCKET).write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(self.path)
-        )
-        # Both bounded by the bucket count; usually none is left without rows.
-        for bucket in set(touched) - {row[BUCKET] for row in staged.select(BUCKET).distinct().collect()}:
-            self.spark.createDataFrame([], staged.drop(BUCKET).schema).write.mode("overwrite").parquet(
-                f"{self.path}/{BUCKET}={bucket}"
+            changes = changes.unionByName(deletes.select(self.key, F.lit(True).alias(GONE)), allowMissingColumns=True)
+        with removed_afterwards(self.spark, f"{self.path}/changes") as folder:
+            if not written:
+                changes.write.parquet(folder)
+                changes = self.spark.read.schema(changes.schema).parquet(folder)
+            keys = changes.select(self.key).distinct()
+            self._replace(
+                version,
+                keys,
+                lambda stored: stored.join(keys, self.key, "left_anti").select(*columns).unionByName(changes.where(~F.col(GONE)).drop(GONE)),
             )
         return self
+
+    def append(self, rows: DataFrame) -> "KeyedTable":
+        """Add versions of any keys without touching what is there; the newest one of each counts."""
+        version = self.files.current()
+        added = self.files.write(rows.select(*version.schema.names), F.lit(ADDED))
+        self.files.commit(version.schema, [*version.parts, *added], version.notes, after=version.number)
+        return self
+
+    def added_rows(self) -> tuple[int, int]:
+        """How many rows were added since the last time they were sorted in, and how many there are in all."""
+        parts = self.files.current().parts
+        return sum(p.rows for p in parts if p.name == ADDED), sum(p.rows for p in parts)
+
+    def settle(self) -> "KeyedTable":
+        """Sort added rows into their buckets."""
+        version = self.files.current()
+        if any(p.name == ADDED for p in version.parts):
+            added = self.files.read(version, lambda p: p.name == ADDED)
+            self._replace(version, added, lambda stored: latest_per_key(stored.unionByName(added), [self.key], self.newest))
+        return self

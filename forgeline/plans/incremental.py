@@ -79,9 +79,6 @@ class StagingTables:
         self.commits = KeyedTable(spark, self.folder + "/stg_commits", "commit_sha", buckets)
         self.pull_requests = KeyedTable(spark, self.folder + "/stg_pull_requests", "pr_id", buckets)
 
-    def scratch(self, name: str) -> str:
-        return f"{self.folder}/_merge/{name}"
-
     def create(self, bronze: Bronze) -> "StagingTables":
         self.repositories.create(stg_repositories(bronze.raw_repositories))
         self.commits.create(stg_commits(bronze.raw_commits))
@@ -90,13 +87,13 @@ class StagingTables:
 
     def merge_repositories(self, changes: DataFrame) -> None:
         upserts, deletes = repository_changes(changes)
-        self.repositories.merge(upserts, deletes, self.scratch("stg_repositories"))
+        self.repositories.merge(upserts, deletes)
 
     def merge_commits(self, changes: DataFrame) -> None:
-        self.commits.merge(stg_commits(changes), None, self.scratch("stg_commits"))
+        self.commits.merge(stg_commits(changes))
 
     def merge_pull_requests(self, changes: DataFrame) -> None:
-        self.pull_requests.merge(stg_pull_requests(changes), None, self.scratch("stg_pull_requests"))
+        self.pull_requests.merge(stg_pull_requests(changes))
 
 
 def _upsert_job(spark: SparkSession, tables_dir: str, cutoff, entity: str, merges: int = 1) -> DataFrame:
@@ -164,7 +161,6 @@ def refresh_mart(spark: SparkSession, store: StagingTables, mart: KeyedTable, ch
     repo_upserts = materialise(upserts, "repo_upserts")
     repo_deletes = materialise(deletes, "repo_deletes")
 
-
     touched_names = (
         repo_upserts.select("repo_name")
         .unionByName(repo_deletes.select("repo_name"))
@@ -179,9 +175,9 @@ def refresh_mart(spark: SparkSession, store: StagingTables, mart: KeyedTable, ch
     old_ids.write.mode("overwrite").parquet(scratch + "/old_ids")
     touched_names = spark.read.parquet(scratch + "/touched_names")
 
-    store.repositories.merge(repo_upserts, repo_deletes, store.scratch("stg_repositories"))
-    store.commits.merge(commit_changes, None, store.scratch("stg_commits"))
-    store.pull_requests.merge(pr_changes, None, store.scratch("stg_pull_requests"))
+    store.repositories.merge(repo_upserts, repo_deletes, written=True)
+    store.commits.merge(commit_changes, written=True)
+    store.pull_requests.merge(pr_changes, written=True)
 
     new_repos = store.repositories.read()
     affected_ids = (
@@ -206,7 +202,7 @@ def refresh_mart(spark: SparkSession, store: StagingTables, mart: KeyedTable, ch
         .unionByName(_in(old_mart, touched_names, "repo_name").select("repo_name"))
         .distinct()
     )
-    mart.merge(recomputed, stale, scratch + "/mart")
+    mart.merge(recomputed, stale)
 
 
 def refresh_mart_incrementally_job(spark: SparkSession, tables_dir: str, cutoff=None, as_of=None) -> DataFrame:
@@ -215,7 +211,7 @@ def refresh_mart_incrementally_job(spark: SparkSession, tables_dir: str, cutoff=
     cutoff = cutoff if cutoff is not None else midpoint_load_time(bronze.raw_commits)
     folder = run_folder(spark, "refresh_mart")
     store = StagingTables(spark, folder + "/staging").create(bronze.restrict(F.col("ingested_at") <= utc_instant(cutoff)))
-    mart = KeyedTable(spark, folder + "/mart_repository_overview", "repo_name", store.repositories.buckets)
+    mart = KeyedTable(spark, folder + "/mart_repository_overview", "repo_name")
     mart.create(_mart_rows(store.repositories.read(), store.commits.read(), store.pull_requests.read(), as_of))
     changes = bronze.restrict(F.col("ingested_at") > utc_instant(cutoff))
     refresh_mart(spark, store, mart, changes, folder + "/_refresh", as_of)

@@ -18,6 +18,8 @@ never share files.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -69,7 +71,24 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/forgeline_runs/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def file_system(spark: SparkSession, path: str):
+    """The store that holds ``path``, and the path as that store takes it."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when a file or folder exists, in whatever store the path names."""
-    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+    store, target = file_system(spark, path)
+    return store.exists(target)
+
+
+@contextmanager
+def removed_afterwards(spark: SparkSession, parent: str) -> Iterator[str]:
+    """The name of a new folder in ``parent`` for files that are needed only inside the ``with`` block."""
+    folder = f"{parent}/{uuid.uuid4().hex[:12]}"
+    try:
+        yield folder
+    finally:
+        store, target = file_system(spark, folder)
+        store.delete(target, True)

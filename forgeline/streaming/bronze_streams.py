@@ -6,8 +6,8 @@ micro-batch after a failure cannot duplicate anything:
 
 * loads into bronze stamp each batch with a time recorded once per batch id,
   and skip an entity that already holds rows with that stamp;
-* staging kept current by a stream merges each batch into a keyed table, and
-  a merge is idempotent;
+* staging kept current by a stream adds each batch to a keyed table, which
+  counts the newest version of each key however often it was added;
 * running counts are streaming aggregations in complete mode, each batch
   replacing the result table.
 
@@ -123,33 +123,28 @@ STREAMED_COMMITS_SCHEMA = (
     "commit_sha string, repo_name string, author_name string, author_email string, commit_date timestamp, "
     f"commit_message string, staged_at timestamp, {ORDER_TEXT} string"
 )
+#: Added rows are sorted in when they are more than one in so many of all rows.
+SETTLED = 4
 
 
 def commit_staging_table(spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS) -> KeyedTable:
     """The streamed commit staging table: stg_commits columns plus the payload text tie-break."""
-    return KeyedTable(spark, folder, "commit_sha", buckets, schema=STREAMED_COMMITS_SCHEMA)
+    newest = (F.col("staged_at").desc(), F.col("repo_name").asc(), F.col(ORDER_TEXT).asc())
+    return KeyedTable(spark, folder, "commit_sha", buckets, newest)
 
 
-def merge_commit_batch(spark: SparkSession, table: KeyedTable, batch: DataFrame, scratch: str) -> None:
-    """Merge one batch of bronze commit rows into the staging table.
+def add_commit_batch(table: KeyedTable, batch: DataFrame) -> None:
+    """Add one batch of bronze commit rows to the staging table.
 
-    For every sha in the batch, the best row among the batch and the stored row
-    wins under the staging order, whatever order the rows arrived in.
+    The best row of each sha counts under the staging order, whatever order the rows arrived in, so a batch
+    that is added twice changes nothing.
     """
     parsed = parse_commits(batch).where(F.col("commit_sha").isNotNull())
-    incoming = latest_per_key(parsed, ["commit_sha"], commit_order()).select(
-        *STG_COMMITS_COLUMNS[:-1], "ingested_at", "payload_text"
-    )
-    stored = table.lookup(incoming).select(
-        *STG_COMMITS_COLUMNS[:-1], F.col("staged_at").alias("ingested_at"), F.col(ORDER_TEXT).alias("payload_text")
-    )
-    winners = latest_per_key(incoming.unionByName(stored), ["commit_sha"], commit_order())
-    table.merge(
-        winners.select(*STG_COMMITS_COLUMNS[:-1], F.col("ingested_at").alias("staged_at"),
-                       F.col("payload_text").alias(ORDER_TEXT)),
-        None,
-        scratch,
-    )
+    best = latest_per_key(parsed, ["commit_sha"], commit_order())
+    table.append(best.withColumnsRenamed({"ingested_at": "staged_at", "payload_text": ORDER_TEXT}))
+    added, rows = table.added_rows()
+    if SETTLED * added > rows:
+        table.settle()
 
 
 def latest_commits_stream(spark: SparkSession, raw_commits: DataFrame, table: KeyedTable, checkpoint: str,
@@ -162,10 +157,10 @@ def latest_commits_stream(spark: SparkSession, raw_commits: DataFrame, table: Ke
     if not table.exists():
         table.create(spark.createDataFrame([], STREAMED_COMMITS_SCHEMA))
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_commit_batch(spark, table, batch, f"{checkpoint}/_merge")
+    def add(batch: DataFrame, batch_id: int) -> None:
+        add_commit_batch(table, batch)
 
-    _start(raw_commits.writeStream.foreachBatch(merge), checkpoint + "/progress", trigger).awaitTermination()
+    _start(raw_commits.writeStream.foreachBatch(add), checkpoint + "/progress", trigger).awaitTermination()
 
 
 def stream_latest_commits_job(spark: SparkSession, tables_dir: str, trigger: dict | None = None) -> DataFrame:

@@ -32,8 +32,8 @@ def test_keyed_table_merge_inserts_updates_deletes(spark, tmp_path):
     table.create(spark.createDataFrame([(i, f"v{i}") for i in range(10)], "k long, v string"))
     upserts = spark.createDataFrame([(1, "new"), (42, "added")], "k long, v string")
     deletes = spark.createDataFrame([(i,) for i in range(2, 10)], "k long")
-    for attempt in range(2):
-        table.merge(upserts, deletes, str(tmp_path / f"scratch{attempt}"))
+    for _ in range(2):
+        table.merge(upserts, deletes)
         assert sorted(tuple(r) for r in table.read().collect()) == [(0, "v0"), (1, "new"), (42, "added")]
 
 
