@@ -115,3 +115,11 @@ def object_keys(v: Column, path: str = "$") -> Column:
         F.schema_of_variant(leaf).startswith("OBJECT"),
         F.map_keys(F.try_variant_get(leaf, "$", "map<string,variant>")),
     )
+
+
+def with_null(v: Column, *path: str) -> Column:
+    """Variant ``v`` with JSON null at the path of keys; unchanged where there is no such key."""
+    key, *rest = path
+    inner = (lambda value: with_null(value, *rest)) if rest else (lambda value: F.parse_json(F.lit("null")))
+    fields = F.transform_values(F.try_variant_get(v, "$", "map<string,variant>"), lambda k, value: F.when(k == key, inner(value)).otherwise(value))
+    return F.when(F.schema_of_variant(v).startswith("OBJECT"), F.to_variant_object(fields)).otherwise(v)

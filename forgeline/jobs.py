@@ -12,9 +12,11 @@ from forgeline.plans import (
     approx,
     build,
     contributors,
+    erasure,
     history,
     identity,
     incremental,
+    landing_gaps,
     landing_jobs,
     model_jobs,
     prediction,
@@ -22,6 +24,7 @@ from forgeline.plans import (
     profiling,
     quality,
     reports,
+    retention,
 )
 from forgeline.streaming import bronze_streams
 
@@ -67,6 +70,10 @@ JOBS = {
     "land_records_by_day": landing_jobs.land_records_by_day_job,
     "load_bronze": landing_jobs.load_bronze_job,
     "restart_interrupted_load": build.restart_interrupted_load_job,
+    "landed_history_gaps": landing_gaps.landed_history_gaps_job,
+    # upkeep of the logs
+    "archive_superseded_bronze": retention.archive_superseded_bronze_job,
+    "erase_contributors": erasure.erase_contributors_job,
     # profiling
     "profile_counts": profiling.profile_counts_job,
     "profile_root_types": profiling.profile_root_types_job,

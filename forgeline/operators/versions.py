@@ -116,6 +116,6 @@ class VersionedTable:
         return sorted(found)
 
 
-def in_file(table: DataFrame) -> list[Column]:
+def in_file() -> list[Column]:
     """Where a row is stored: its ``file`` and its ``place`` in it.  Files never change, so this names the row."""
     return [F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place")]

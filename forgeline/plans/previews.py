@@ -7,12 +7,14 @@ of a large table reads it once and keeps only ``n`` rows per task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forgeline.functions.text import PREVIEW_WIDTH, text_prefix, truncate_value
 from forgeline.plans.model_jobs import models_from
-from forgeline.sources.tables import BRONZE_TABLES, read_bronze
+from forgeline.sources.tables import Bronze
 
 PREVIEW_ROWS = 3
 MESSAGE_PREVIEW_LENGTH = 40
@@ -75,7 +77,7 @@ def preview_pull_requests_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return preview_pull_requests_report(models_from(spark, tables_dir).stg_pull_requests)
 
 
-def preview_table_job(spark: SparkSession, tables_dir: str, table: str = BRONZE_TABLES[0], n: int = 1) -> DataFrame:
-    """Preview one bronze log (``raw_repositories`` by default)."""
-    models_from(spark, tables_dir)
-    return preview_table_report(read_bronze(spark, tables_dir, table), n)
+def preview_table_job(spark: SparkSession, tables_dir: str, n: int = 1) -> DataFrame:
+    """The first ``n`` rows of each bronze log."""
+    previews = [preview_table_report(log, n).select(F.lit(name).alias("table_name"), "*") for name, log in Bronze.read(spark, tables_dir).items()]
+    return reduce(DataFrame.unionByName, previews)

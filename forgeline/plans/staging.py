@@ -17,6 +17,8 @@ Ordering of versions (newest first):
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -96,14 +98,14 @@ def typed_text(text: Column, kind: str) -> Column:
     return text
 
 
-def with_payload(raw: DataFrame) -> DataFrame:
-    """Envelope plus ``payload_text`` (unwrapped) and ``payload`` (its variant)."""
-    unwrapped = raw.select("repo_name", "ingested_at", unwrapped_text(F.col("raw_payload")).alias("payload_text"))
+def with_payload(raw: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Envelope plus ``payload_text`` (unwrapped) and ``payload`` (its variant), and the columns in ``also``."""
+    unwrapped = raw.select(*also, "repo_name", "ingested_at", unwrapped_text(F.col("raw_payload")).alias("payload_text"))
     return unwrapped.withColumn("payload", F.try_parse_json("payload_text"))
 
 
-def extract_fields(raw: DataFrame, fields, keep_text: tuple[str, ...] = ()) -> DataFrame:
-    """Envelope, payload text and one typed column per field.
+def extract_fields(raw: DataFrame, fields, keep_text: tuple[str, ...] = (), also: Sequence[str] = ()) -> DataFrame:
+    """Envelope, payload text and one typed column per field, and the columns in ``also``.
 
     ``keep_text`` names fields whose untyped text is also kept, as
     ``<column>_text``, for rules that look at the raw value.
@@ -116,28 +118,28 @@ def extract_fields(raw: DataFrame, fields, keep_text: tuple[str, ...] = ()) -> D
     filters on them (such as "has a key") stay above it instead of being
     pushed into the scan, where they would parse every payload again.
     """
-    parsed = with_payload(raw)
+    parsed = with_payload(raw, also)
     v = F.col("payload")
     texts = parsed.select(
-        "repo_name", "ingested_at", "payload_text",
+        *also, "repo_name", "ingested_at", "payload_text",
         *[json_scalar(v, path).alias(f"{name}_text") for name, path, _ in fields],
     )
     names = [name for name, _, _ in fields] + [f"{name}_text" for name, _, _ in fields if name in keep_text]
     typed = texts.select(
-        "repo_name", "ingested_at", "payload_text",
+        *also, "repo_name", "ingested_at", "payload_text",
         *[typed_text(F.col(f"{name}_text"), kind).alias(name) for name, _, kind in fields],
         *[F.col(f"{name}_text") for name, _, _ in fields if name in keep_text],
     )
     return typed.select(
-        "repo_name", "ingested_at", "payload_text", F.inline(F.array(F.struct(*[F.col(n) for n in names])))
+        *also, "repo_name", "ingested_at", "payload_text", F.inline(F.array(F.struct(*[F.col(n) for n in names])))
     )
 
 
 # ---------------------------------------------------------------- repositories
 
-def parse_repositories(raw: DataFrame) -> DataFrame:
+def parse_repositories(raw: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Every bronze repository row with typed fields and fallbacks applied."""
-    parsed = extract_fields(raw, REPOSITORY_FIELDS)
+    parsed = extract_fields(raw, REPOSITORY_FIELDS, also=also)
     return parsed.withColumn("full_name", F.coalesce("full_name", "repo_name")).withColumn(
         "owner_name", F.coalesce("owner_name", F.lit(UNKNOWN_OWNER))
     )
@@ -164,9 +166,9 @@ def stg_repositories(raw_repositories: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------- commits
 
-def parse_commits(raw: DataFrame) -> DataFrame:
+def parse_commits(raw: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Every bronze commit row with typed fields and the author fallback chain."""
-    parsed = extract_fields(raw, COMMIT_FIELDS)
+    parsed = extract_fields(raw, COMMIT_FIELDS, also=also)
     return parsed.withColumn(
         "author_name", F.coalesce("commit_author_name", "author_login", F.lit(UNKNOWN_COMMIT_AUTHOR))
     )
@@ -187,13 +189,13 @@ def stg_commits(raw_commits: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------- pull requests
 
-def parse_pull_requests(raw: DataFrame) -> DataFrame:
+def parse_pull_requests(raw: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Every bronze PR row with typed fields, author fallback and merge flag.
 
     ``is_merged`` looks at the untyped ``merged_at``: any present value, even
     one that is not a valid time, marks the PR merged.
     """
-    parsed = extract_fields(raw, PULL_REQUEST_FIELDS, keep_text=("merged_at",))
+    parsed = extract_fields(raw, PULL_REQUEST_FIELDS, keep_text=("merged_at",), also=also)
     return parsed.withColumn(
         "author_username", F.coalesce("user_login", F.lit(UNKNOWN_PR_AUTHOR))
     ).withColumn("is_merged", F.col("merged_at_text").isNotNull())

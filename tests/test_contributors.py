@@ -13,6 +13,7 @@ from forgeline.functions.time import collect_instant, utc_instant
 from forgeline.operators.ranking import competition_rank
 from forgeline.plans import contributors
 from forgeline.plans.previews import preview_table_job
+from forgeline.sources.tables import BRONZE_TABLES, read_bronze
 from forgeline.streaming.bronze_streams import batch_stamp
 
 
@@ -103,8 +104,14 @@ def test_a_replayed_batch_keeps_its_stamp(spark, tmp_path):
     assert batch_stamp(spark, str(tmp_path), 3) == first != batch_stamp(spark, str(tmp_path), 4)
 
 
-def test_preview_shows_values_as_text(spark, sf0001):
-    rows = preview_table_job(spark, sf0001).collect()
-    stored = {r.repo_name for r in spark.read.parquet(f"{sf0001}/raw_repositories.parquet").collect()}
-    shown = [r for r in rows if "repo_name" in r.asDict().values()]
-    assert shown and all(stored & set(map(str, r.asDict().values())) for r in shown)
+def test_preview_shows_the_first_rows_of_every_log(spark, sf0001):
+    rows = preview_table_job(spark, sf0001, n=2).collect()
+    for table in BRONZE_TABLES:
+        log = read_bronze(spark, sf0001, table)
+        first = sorted(map(tuple, log.collect()), key=lambda r: (r[0].encode(), r[1], r[2].encode()))[:2]
+        shown = {(r.row_number, r.column_name): r.value for r in rows if r.table_name == table}
+        for number, (name, when, payload) in enumerate(first, 1):
+            cut = payload if len(payload) <= 120 else payload[:120] + "... (truncated)"
+            assert shown.pop((number, "repo_name")) == name and shown.pop((number, "raw_payload")) == cut
+            assert shown.pop((number, "ingested_at")).startswith(str(when)[:19])
+        assert not shown

@@ -9,7 +9,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from forgeline.functions.casts import TIMESTAMP_PATTERN, safe_long, safe_timestamp
+from forgeline.functions.casts import safe_long, safe_timestamp
 from forgeline.functions.json import json_scalar, parse_payload, text_root_type
 from forgeline.functions.text import fold_name, truncate_value
 from forgeline.functions.time import utc_date, utc_day_of_week, utc_hour, whole_hours_between
@@ -26,9 +26,10 @@ def expected_long(text):
 
 
 def expected_timestamp(text):
-    if text is None or not re.fullmatch(TIMESTAMP_PATTERN.strip("^$"), text):
+    pattern = r"([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[T ]([0-9]{2}:[0-9]{2})(?:(:[0-9]{2})(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}(?::?[0-9]{2})?)?)?"
+    match = re.fullmatch(pattern, text or "")
+    if match is None:
         return None
-    match = re.fullmatch(r"(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2})(:\d{2})?(\.\d+)?(Z|[+-]\d{2}(?::?\d{2})?)?)?", text)
     day, hm, sec, frac, zone = match.groups()
     iso = day + "T" + (hm or "00:00") + (sec or ":00") + ((frac or "") + "000000")[:7 if frac else 0]
     if zone in (None, "Z"):
