@@ -47,6 +47,8 @@ ROUNDS = 10
 BATCH = 256
 #: Weight of the classes' shares in the transition probabilities, in tokens.
 PRIOR = 10.0
+#: Words whose class counts are summed and sent as one row.
+SLICE = 4096
 #: Different words that a task counts before it passes them on.
 COUNTED = 200_000
 
@@ -164,19 +166,25 @@ def count_contexts(coded: DataFrame, classes: np.ndarray) -> tuple[np.ndarray, n
     sent = coded.sparkSession.sparkContext.broadcast(classes)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        of, counts = sent.value, np.zeros((2, words * total), np.int64)
+        of, counts = sent.value, np.zeros((words, 2, total), np.int64)
+        flat = counts.reshape(-1)
         for batch in batches:
             for text in batch.column(0):
-                codes = np.frombuffer(text.as_buffer(), "<i4")
+                codes = np.frombuffer(text.as_buffer(), "<i4").astype(np.int64)
                 context = contexts_before(codes, words - 2, words - 1)
-                np.add.at(counts[0], codes * total + of[context], 1)
-                np.add.at(counts[1], context * total + of[codes], 1)
-        yield pa.RecordBatch.from_arrays([pa.array([counts.tobytes()], pa.binary())], names=["counts"])
+                np.add.at(flat, 2 * total * codes + of[context], 1)
+                np.add.at(flat, 2 * total * context + total + of[codes], 1)
+        for start in range(0, words, SLICE):
+            part = counts[start : start + SLICE]
+            if part.any():
+                yield pa.RecordBatch.from_arrays([pa.array([start]), pa.array([part.tobytes()], pa.binary())], names=["start", "counts"])
 
-    parts = coded.where(~F.col("held_out")).select("codes").mapInArrow(run, "counts binary").rdd
-    summed = parts.map(lambda r: np.frombuffer(r.counts, np.int64)).treeReduce(np.add)
-    before, after = summed.reshape(2, words, total).astype(np.float64)
-    return before, after
+    parts = coded.where(~F.col("held_out")).select("codes").mapInArrow(run, "start long, counts binary").rdd
+    # Summed where they meet: whatever the number of tasks, one array for each slice comes back.
+    counts = np.zeros((words, 2, total))
+    for start, summed in parts.map(lambda r: (r.start, np.frombuffer(r.counts, np.int64))).reduceByKey(np.add).collect():
+        counts[start : start + SLICE] = summed.reshape(-1, 2, total)
+    return counts[:, 0], counts[:, 1]
 
 
 def learn_classes(coded: DataFrame, frequent: int, classes: int = CLASSES) -> tuple[np.ndarray, np.ndarray]:
@@ -311,12 +319,12 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     texts = training.count()
     seen, tokens = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     total, kinds = tokens + texts, seen + bool(texts)
-    frequent = counts.where(F.col("n") >= max(total / MOVING, 2)).select("word", "n").collect()
-    frequent.sort(key=lambda r: (-r.n, bytes(r.word)))
-    number, other, end = np.array([r.n for r in frequent], np.float64), len(frequent), len(frequent) + 1
+    frequent = counts.where(F.col("n") >= max(total / MOVING, 2)).select("word", "n").toArrow()
+    frequent = sorted(zip(frequent["n"].to_pylist(), frequent["word"].to_pylist()), key=lambda w: (-w[0], w[1]))
+    number, other, end = np.array([n for n, _ in frequent], np.float64), len(frequent), len(frequent) + 1
 
     schema = [StructField("id", docs.schema[id_col].dataType), StructField("held_out", BooleanType())]
-    coder = spark.sparkContext.broadcast(Coder([bytes(r.word) for r in frequent]))
+    coder = spark.sparkContext.broadcast(Coder([word for _, word in frequent]))
     coded_schema = StructType.fromDDL("row long, codes binary, others array<long>").fields
     rows.mapInArrow(lambda batches: coder.value(batches), StructType([coded_schema[0], *schema, *coded_schema[1:]])).write.option(
         "compression", "zstd"
