@@ -23,20 +23,20 @@ from pyspark.sql import functions as F
 from forgeline.session import run_folder
 
 FANOUT = 16
-#: Hexadecimal digits of a digest.
-DIGITS = 64
+#: Bytes of a digest.  What the climb carries is kept as bytes, and hashed as hexadecimal text.
+BYTES = 32
 #: ``monotonically_increasing_id`` holds the partition above these bits, the row in it below.
 ROW_BITS = 33
 
 CLIMB = f"""
 WITH RECURSIVE climb (run, tree, parent, place, digest, top, siblings, folded) AS (
-    SELECT run, tree, parent, place, digest, digest, '', folded FROM {{runs}}
+    SELECT run, tree, parent, place, digest, digest, X'', folded FROM {{runs}}
     UNION ALL
     SELECT c.run, c.tree, p.parent, p.place, p.digest,
            IF(p.tree = c.tree, p.digest, c.top),
-           concat(c.siblings, left(p.children, c.place * {DIGITS}), substring(p.children, (c.place + 1) * {DIGITS} + 1)),
-           transform(c.folded, h -> sha2(concat(
-               left(p.children, c.place * {DIGITS}), h, substring(p.children, (c.place + 1) * {DIGITS} + 1)), 256))
+           concat(c.siblings, substring(p.children, 1, c.place * {BYTES}), substring(p.children, (c.place + 1) * {BYTES} + 1)),
+           transform(c.folded, h -> unhex(sha2(lower(hex(concat(
+               substring(p.children, 1, c.place * {BYTES}), h, substring(p.children, (c.place + 1) * {BYTES} + 1)))), 256)))
     FROM climb c JOIN {{nodes}} p ON p.node = c.parent
 )
 SELECT run, top, digest AS root, siblings, folded FROM climb WHERE parent IS NULL
@@ -102,7 +102,7 @@ def parents(nodes: DataFrame) -> DataFrame:
         F.col("next").alias("position"),
         F.ceil(F.col("size") / FANOUT).alias("size"),
         F.sha2("children", 256).alias("digest"),
-        "children",
+        F.unhex("children").alias("children"),
     )
 
 
@@ -177,16 +177,17 @@ def verify_rows(
             F.sha2(F.concat_ws("", F.transform("members", lambda m: F.when(m["position"] % FANOUT == i, m["arrived"]).otherwise(m["leaf"]))), 256)
         ),
     )
-    start = bottom.select(F.col("node").alias("run"), "tree", "parent", "place", "digest", folded.alias("folded"))
+    start = bottom.select(F.col("node").alias("run"), "tree", "parent", "place", "digest", F.transform(folded, F.unhex).alias("folded"))
     climbed = spark.sql(CLIMB, runs=start, nodes=upper)
     leaf = F.explode(F.arrays_zip("members", others.alias("others"), "folded")).alias("leaf")
-    rows = bottom.join(climbed, bottom["node"] == climbed["run"]).select("top", "root", "siblings", leaf)
+    rows = bottom.join(climbed, bottom["node"] == climbed["run"]).select("top", "root", F.lower(F.hex("siblings")).alias("siblings"), leaf)
+    reached = F.lower(F.hex("leaf.folded"))
     return rows.select(
         F.col("leaf.members.id").alias(id_col),
         F.col("leaf.members.leaf").alias("leaf"),
         F.col("top").alias("subroot"),
         "root",
         F.sha2(F.concat("leaf.others", "siblings"), 256).alias("proof_sha256"),
-        F.col("leaf.folded").alias("folded_root"),
-        (F.col("leaf.folded") == F.col("root")).alias("verified"),
+        reached.alias("folded_root"),
+        (reached == F.col("root")).alias("verified"),
     )
