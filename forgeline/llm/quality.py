@@ -31,6 +31,8 @@ from forgeline.session import run_folder
 BUCKETS = 2**16
 #: The share of trusted documents that may score too low to be kept.
 LOST = 0.01
+#: The trusted documents that are learned from are about so many at most, chosen by a hash of their id.
+LEARNED = 2**17
 #: One in so many trusted documents, by the checksum of the id, sets the threshold and is not learned from.
 SET_ASIDE = 4
 #: Steps of the threshold for each unit of the score.
@@ -143,7 +145,10 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", t
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
     good = trusted.select(F.col(id_col).alias("good")).distinct()
     aside = F.crc32(F.col("good").cast("string")) % SET_ASIDE == 0
-    flagged = rows.join(good.where(~aside), F.col("id") == F.col("good"), "left").select(F.col("good").isNotNull().alias("trusted"), "text")
+    share = min(LEARNED / max(good.count(), 1), 1.0)
+    chosen = good.where(~aside & (F.pmod(F.xxhash64("good"), F.lit(2**30)) < int(share * 2**30)))
+    # A few megabytes of ids at most, so the texts stay where they are.
+    flagged = rows.join(F.broadcast(chosen), F.col("id") == F.col("good"), "left").select(F.col("good").isNotNull().alias("trusted"), "text")
     counts = flagged.mapInArrow(count_buckets, "bucket long, trusted long, n long")
     # One row for each bucket at most.
     sent = spark.sparkContext.broadcast(log_ratios(counts.groupBy("bucket").agg(F.sum("trusted").alias("trusted"), F.sum("n").alias("n"))))
