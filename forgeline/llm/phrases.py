@@ -8,8 +8,8 @@ with the next word.  A group of equal ones is a phrase and its size the count,
 so groups that are too small for the least count are dropped unsorted, and the
 sort ends at the longest phrase.
 
-Before that, suffixes are sent to tasks by their leading three words, equal ones
-of a task as one row.  Only those go that can hold a frequent phrase: every word
+Before that, suffixes are sent to tasks by their leading words, equal ones of a
+task as one row: by two words, and after a pair that very many share by three.  Only those go that can hold a frequent phrase: every word
 and pair of words in one is frequent too.  Which are is sent to the tasks as a
 bit map of fixed size; a pair that passes by chance fails in the sort.
 
@@ -31,14 +31,16 @@ from forgeline.llm.batches import bound_batches
 from forgeline.session import run_folder
 
 LONGEST = 5
-#: Leading words that decide where a suffix is sorted; counts of shorter phrases are added up afterwards.
+#: The most leading words that decide where a suffix is sorted; counts of shorter phrases are added up afterwards.
 ROUTED = 3
+#: Pairs that make up more than one in so many of all pairs are split by their third word.
+SPLIT = 2**14
 #: Bits of the map of frequent words or pairs, as a power of two.
 MAP_BITS = 24
 #: Different words that a task counts or whose hashes it keeps, and words that one step handles together.
 KEPT, STEP = 400_000, 1_000_000
-#: Distinct suffixes that one task sorts, on average.
-SORTED = 400_000
+#: Suffixes that one task sorts on average, equal ones of a task counted each time.
+SORTED = 1_500_000
 #: Ends a piece of text; not part of any word.
 END = b"."
 #: Lower-cases A-Z, and turns what ends a piece into ``END``.
@@ -137,8 +139,13 @@ def count_pairs(batches: Iterator[pa.RecordBatch], words: np.ndarray) -> Iterato
         yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], names=["key", "n"])
 
 
-def point_to_suffixes(batches: Iterator[pa.RecordBatch], words: np.ndarray, pairs: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The first words of all suffixes that start with a frequent pair, 0 after the last frequent one, and how many are equal."""
+def point_to_suffixes(
+    batches: Iterator[pa.RecordBatch], words: np.ndarray, pairs: np.ndarray, hot: np.ndarray, parts: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """The first words of all suffixes that start with a frequent pair, 0 after the last frequent one, and how many are equal.
+
+    ``route`` is the same for suffixes that are sorted together; those of the pairs in ``hot`` (in order) have ``parts`` routes.
+    """
     for keys in frequent_keys(batches, words):
         goes_on = np.append((keys[:-1] != 0) & (keys[1:] != 0) & pairs[slots(pair_keys(keys))], np.zeros(LONGEST, bool))
         starts = np.flatnonzero(goes_on)
@@ -150,8 +157,14 @@ def point_to_suffixes(batches: Iterator[pa.RecordBatch], words: np.ndarray, pair
         suffixes = [s[order] for s in suffixes]
         first = np.append(True, np.logical_or.reduce([s[1:] != s[:-1] for s in suffixes]))[: order.size]
         at = np.flatnonzero(first)
-        columns = [pa.array(s[at]) for s in suffixes] + [pa.array(np.diff(np.append(at, order.size)))]
-        yield pa.RecordBatch.from_arrays(columns, names=[*SUFFIX, "n"])
+        suffixes = [s[at] for s in suffixes]
+        route = pair_keys(np.stack(suffixes[:2], axis=1).ravel())[::2]
+        if hot.size:
+            place = np.minimum(np.searchsorted(hot, route), hot.size - 1)
+            part = suffixes[2].view(np.uint64) % np.where(hot[place] == route, parts[place], 1).astype(np.uint64)
+            route = route + part.astype(np.int64)
+        columns = [pa.array(c) for c in (route, *suffixes, np.diff(np.append(at, order.size)))]
+        yield pa.RecordBatch.from_arrays(columns, names=["route", *SUFFIX, "n"])
 
 
 def equal_groups(suffixes: np.ndarray, n: np.ndarray, least: int, whole: int = 1) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
@@ -220,12 +233,16 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000, lang_col: s
 
     frequent = spark.sparkContext.broadcast(bit_map(words))
     pairs = texts.mapInArrow(lambda b: count_pairs(b, frequent.value), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    joined = spark.sparkContext.broadcast(bit_map(pairs.where(F.col("n") >= least)))
-    pointed = texts.mapInArrow(lambda b: point_to_suffixes(b, frequent.value, joined.value), ", ".join(f"{w} long" for w in [*SUFFIX, "n"]))
-    pointed.write.option("compression", "zstd").parquet(f"{folder}/suffixes")
-    suffixes = spark.read.parquet(f"{folder}/suffixes")
-    routes = suffixes.count() // SORTED + 1
-    routed = suffixes.groupBy(F.pmod(F.xxhash64(*SUFFIX[:ROUTED]), F.lit(routes)).alias("route"))
+    pairs.where(F.col("n") >= least).write.parquet(f"{folder}/pairs")
+    pairs = spark.read.parquet(f"{folder}/pairs")
+    pointers = pairs.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    most = max(pointers // SPLIT, SORTED)
+    # At most ``SPLIT`` pairs.
+    hot = sorted(tuple(r) for r in pairs.where(F.col("n") > most).select("key", F.ceil(F.col("n") / most)).collect())
+    sent = spark.sparkContext.broadcast((bit_map(pairs), *np.array(hot, np.int64).reshape(-1, 2).T))
+    kinds = ", ".join(f"{c} long" for c in ["route", *SUFFIX, "n"])
+    suffixes = texts.mapInArrow(lambda b: point_to_suffixes(b, frequent.value, *sent.value), kinds)
+    routed = suffixes.groupBy(F.pmod("route", F.lit(pointers // SORTED + 1)).alias("task"))
     found = routed.applyInArrow(lambda table: sort_suffixes(table, least), "phrase array<long>, n long")
     found.groupBy("phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least).write.parquet(f"{folder}/phrases")
     phrases = spark.read.parquet(f"{folder}/phrases")

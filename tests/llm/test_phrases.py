@@ -7,7 +7,9 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 
+from forgeline.llm import phrases as module
 from forgeline.llm.phrases import LONGEST, collocations, equal_groups
 
 
@@ -41,7 +43,10 @@ def expected(rows: list[tuple], least: int, top: int) -> set[tuple]:
     }
 
 
-def test_equals_counts_of_every_phrase(spark):
+@pytest.mark.parametrize("for_one_task", [module.SORTED, 20])
+def test_equals_counts_of_every_phrase(spark, monkeypatch, for_one_task):
+    # With few suffixes for a task, there are many tasks and common pairs are split.
+    monkeypatch.setattr(module, "SORTED", for_one_task)
     dice = random.Random(3)
     words = ["The", "the", "of", "é", "É", "x#1", "\x00", "a", "longer-word"]
     ends = [" ", " ", " ", "\t", "  ", ", ", ". ", "\n", "\r\n", " "]
