@@ -126,13 +126,13 @@ def fit_severity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
 
     The sample holds as many toxic as clean texts where there are enough.
     """
-    chosen = []
+    chosen, texts = [], docs.select(F.col(id_col).alias("__doc"), F.col(text_col).alias("text")).where(F.col("text").isNotNull())
     known = labels.select(F.col(id_col).alias("__id"), "toxic").where(F.col("toxic").isin(0, 1)).distinct()
     for toxic in (0, 1):
         sample = known.where(F.col("toxic") == toxic).orderBy(F.xxhash64("__id"), "__id").limit(SAMPLE // 2)
-        rows = docs.join(F.broadcast(sample), F.col(id_col) == F.col("__id")).where(F.col(text_col).isNotNull())
+        rows = texts.join(F.broadcast(sample), F.col("__doc") == F.col("__id"))
         # One text for each id, so that an id with very many rows doesn't outgrow the sample.
-        chosen += rows.groupBy("__id", "toxic").agg(F.max(text_col).alias("text")).orderBy("__id").collect()
+        chosen += rows.groupBy("__id", "toxic").agg(F.max("text").alias("text")).orderBy("__id").collect()
     return SeverityModel([r.text for r in chosen], toxic=np.array([r.toxic for r in chosen], np.int64))
 
 

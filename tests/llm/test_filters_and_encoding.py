@@ -19,7 +19,7 @@ def test_severity_ranks_unseen_texts(spark):
     neutral, bad = [f"w{i}" for i in range(300)], ["fool", "fools", "rotter", "rotten"]
     make = lambda n: " ".join(random.permutation([*random.choice(neutral, 60), *random.choice(bad, n)]))
     texts = [(i, make((i % 4) * 3)) for i in range(400)]
-    docs = spark.createDataFrame([*texts, (900, None), (901, "")], DOCS).withColumn("severity", F.lit("clash"))
+    docs = spark.createDataFrame([*texts, (900, None), (901, "")], DOCS).withColumns({"severity": F.lit("clash"), "toxic": F.lit("clash")})
     labels = spark.createDataFrame([(i, int(i % 4 > 0)) for i in range(200)] + [(900, 0), (None, 1), (3, None)], "doc_id long, toxic int")
     graded = {r.doc_id: r.severity for r in toxicity.grade_texts(docs, toxicity.fit_severity(docs, labels)).collect()}
     means = [np.mean([graded[i] for i in range(200, 400) if i % 4 == n]) for n in range(4)]
