@@ -23,8 +23,10 @@ from forgeline.plans import (
     previews,
     profiling,
     quality,
+    repairs,
     reports,
     retention,
+    reviews,
 )
 from forgeline.streaming import bronze_streams
 
@@ -123,4 +125,13 @@ JOBS = {
     "commit_author_timezones": contributors.commit_author_timezones_job,
     "contributor_retention": contributors.contributor_retention_job,
     "repository_bus_factor": contributors.repository_bus_factor_job,
+    "related_repositories": contributors.related_repositories_job,
+    # reviews
+    "stg_pull_request_events": reviews.stg_pull_request_events_job,
+    "time_to_first_review": reviews.time_to_first_review_job,
+    "reviewer_load": reviews.reviewer_load_job,
+    "suggest_reviewers": reviews.suggest_reviewers_job,
+    # repairs of the logs
+    "revert_load": repairs.revert_load_job,
+    "repair_repository_names": repairs.repair_repository_names_job,
 }

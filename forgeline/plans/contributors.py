@@ -22,6 +22,7 @@ from forgeline.plans.staging import (
     commit_order,
     extract_fields,
 )
+from forgeline.session import run_folder
 from forgeline.sources.tables import Bronze
 
 # Authors with fewer closed pull requests get no rates.
@@ -123,3 +124,51 @@ def contributor_retention_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def repository_bus_factor_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repository_bus_factor_report(models_from(spark, tables_dir).stg_commits)
+
+
+def related_repositories_report(members: DataFrame, n: int = 5, min_shared: int = 2) -> DataFrame:
+    """For each repository, up to ``n`` others most similar by their people (``members``: ``repo_name, author_name``, no repeats).
+
+    Similarity is the share of the people of both that work in both; related ones have ``min_shared`` people in common.
+
+    Two repositories that share ``min_shared`` people share one who is not among the ``min_shared - 1`` most widespread
+    people of both.  So those only meet the others' rows, not each other: someone who works nearly everywhere
+    makes no pairs alone.
+    """
+    spread = members.groupBy("author_name").agg(F.count(F.lit(1)).alias("spread")).where(F.col("spread") > 1)
+    widest_first = Window.partitionBy("repo_name").orderBy(F.col("spread").desc(), F.col("author_name"))
+    shared = members.join(spread, "author_name").select(
+        "author_name", "repo_name", (F.row_number().over(widest_first) < min_shared).alias("widespread")
+    )
+    left, right = shared.where(~F.col("widespread")), shared.withColumnsRenamed({"repo_name": "other", "widespread": "other_widespread"})
+    once = (F.col("repo_name") < F.col("other")) | (F.col("other_widespread") & (F.col("repo_name") != F.col("other")))
+    met = left.join(right, "author_name").where(once)
+    pairs = met.groupBy(F.least("repo_name", "other").alias("a"), F.greatest("repo_name", "other").alias("b")).agg(F.count(F.lit(1)).alias("met"))
+
+    people = members.groupBy("repo_name").agg(F.count(F.lit(1)).alias("people"))
+    # At most min_shared - 1 names each.
+    widest = shared.where("widespread").groupBy("repo_name").agg(F.collect_list("author_name").alias("widest"))
+    sizes = people.join(widest, "repo_name", "left").withColumn("widest", F.coalesce("widest", F.array().cast("array<string>")))
+    side = lambda name: sizes.select(F.col("repo_name").alias(name), F.col("people").alias(f"people_{name}"), F.col("widest").alias(f"widest_{name}"))
+    counted = pairs.join(side("a"), "a").join(side("b"), "b").withColumn(
+        "shared_contributors", F.col("met") + F.size(F.array_intersect("widest_a", "widest_b"))
+    ).where(F.col("shared_contributors") >= min_shared)
+    similarity = F.col("shared_contributors") / (F.col("people_a") + F.col("people_b") - F.col("shared_contributors"))
+    both = counted.withColumn("similarity", similarity).select(
+        "shared_contributors", "similarity",
+        F.inline(F.array(*[F.struct(F.col(x).alias("repo_name"), F.col(y).alias("related_repo_name")) for x, y in ("ab", "ba")])),
+    )
+    closest = Window.partitionBy("repo_name").orderBy(
+        F.col("similarity").desc(), F.col("shared_contributors").desc(), F.col("related_repo_name")
+    )
+    ranked = both.withColumn("rank", F.row_number().over(closest)).where(F.col("rank") <= n)
+    return ranked.select("repo_name", F.col("rank").cast("long").alias("rank"), "related_repo_name", "shared_contributors", "similarity")
+
+
+def related_repositories_job(spark: SparkSession, tables_dir: str, n: int = 5, min_shared: int = 2) -> DataFrame:
+    """Each repository's closest neighbours by the people who commit to both; bots and unknown authors don't count."""
+    commits = exclude_sentinel(models_from(spark, tables_dir).stg_commits, "author_name", UNKNOWN_COMMIT_AUTHOR)
+    members = commits.where(~F.col("author_name").endswith("[bot]")).select("repo_name", "author_name").distinct()
+    path = run_folder(spark, "related_repositories") + "/members"
+    members.write.parquet(path)
+    return related_repositories_report(spark.read.parquet(path), n, min_shared)

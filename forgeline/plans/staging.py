@@ -13,6 +13,7 @@ Ordering of versions (newest first):
   payload text asc.  A sha fetched under two repositories (a fork) is kept once.
 * pull requests, per numeric id: ``ingested_at`` desc, ``updated_at`` desc with
   NULLs last, ``repo_name`` asc, payload text asc.
+* reviews and review comments, per numeric event id: as commits.
 """
 
 from __future__ import annotations
@@ -59,6 +60,14 @@ PULL_REQUEST_FIELDS = (
     ("closed_at", "$.closed_at", "timestamp"),
     ("merged_at", "$.merged_at", "timestamp"),
 )
+PULL_REQUEST_EVENT_FIELDS = (
+    ("event_id", "$.id", "long"),
+    ("event_type", "$.type", "text"),
+    ("pr_id", "$.payload.pull_request.id", "long"),
+    ("actor_login", "$.actor.login", "text"),
+    ("review_state", "$.payload.review.state", "text"),
+    ("created_at", "$.created_at", "timestamp"),
+)
 FIELDS_OF_ENTITY = {
     "repositories": REPOSITORY_FIELDS,
     "commits": COMMIT_FIELDS,
@@ -68,6 +77,7 @@ FIELDS_OF_ENTITY = {
 # Placeholders used when the author is unknown.
 UNKNOWN_COMMIT_AUTHOR = "Unknown Author"
 UNKNOWN_PR_AUTHOR = "Unknown"
+UNKNOWN_ACTOR = "Unknown"
 UNKNOWN_OWNER = "Unknown"
 
 STG_REPOSITORIES_COLUMNS = (
@@ -82,6 +92,9 @@ STG_PULL_REQUESTS_COLUMNS = (
     "pr_id", "repo_name", "pr_number", "title", "state", "author_username", "is_merged",
     "created_at", "updated_at", "closed_at", "merged_at", "staged_at",
 )
+STG_PULL_REQUEST_EVENTS_COLUMNS = (
+    "event_id", "repo_name", "event_type", "pr_id", "actor_username", "review_state", "created_at", "staged_at",
+)
 
 
 def typed_field(v: Column, path: str, kind: str) -> Column:
@@ -223,3 +236,18 @@ def ranked_pull_requests(raw_pull_requests: DataFrame) -> DataFrame:
     """Keyed PR rows with their rank among the versions of the same id."""
     keyed = parse_pull_requests(raw_pull_requests).where(F.col("pr_id").isNotNull())
     return rank_within_key(keyed, ["pr_id"], pull_request_order())
+
+
+# ------------------------------------------------------------ review events
+
+def stg_pull_request_events(raw_pull_request_events: DataFrame) -> DataFrame:
+    """Latest version of each review and review comment, also of those whose pull request is unknown.
+
+    States come in either case and are kept in lower case; comments have none.
+    """
+    parsed = extract_fields(raw_pull_request_events, PULL_REQUEST_EVENT_FIELDS).withColumns({
+        "actor_username": F.coalesce("actor_login", F.lit(UNKNOWN_ACTOR)),
+        "review_state": F.lower("review_state"),
+    })
+    latest = latest_per_key(parsed, ["event_id"], commit_order(), keep=F.col("event_id").isNotNull())
+    return latest.select(*STG_PULL_REQUEST_EVENTS_COLUMNS[:-1], F.col("ingested_at").alias("staged_at"))

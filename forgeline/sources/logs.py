@@ -42,6 +42,11 @@ class StoredLog(VersionedTable):
         written = self.write(rows.select(*ENVELOPE_COLUMNS), load_day())
         self.commit(version.schema, [*(p for p in version.parts if p.name not in days), *written], version.notes, after=version.number)
 
+    def remove_days(self, days: set[str]) -> None:
+        """Take all rows of ``days`` out; nothing is written anew."""
+        version = self.current()
+        self.commit(version.schema, [p for p in version.parts if p.name not in days], version.notes, after=version.number)
+
 
 def label(part: Part) -> str:
     return f"{part.run}/{part.name}"

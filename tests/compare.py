@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-RAW_TABLES = ("raw_repositories", "raw_commits", "raw_pull_requests", "landed_files")
+RAW_TABLES = ("raw_repositories", "raw_commits", "raw_pull_requests", "raw_pull_request_events", "landed_files")
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
