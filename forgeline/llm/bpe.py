@@ -7,6 +7,10 @@ neighbouring pairs by binary search in the sorted pair keys, merges each
 word's lowest-rank pair, and sets aside the words without one.  Texts are
 then put together from the numbered words.
 
+A round reads the whole word, so a run of many thousand letters would take the
+square of its length.  In words over ``LONG`` bytes only the neighbours of a merge are
+looked up again, and a heap tells which pair is next.
+
 ``ids`` holds little-endian unsigned 32-bit integers in one binary value, the
 format that training jobs map into memory.
 """
@@ -15,6 +19,8 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Iterator
+from functools import cached_property
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +37,8 @@ WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 KEPT_WORDS = 150_000
 #: Words that are merged in the same rounds; the arrays of a round grow with them.
 TOGETHER = 20_000
+#: Bytes of a word from which on it is merged by itself.
+LONG = 512
 NO_RANK = np.iinfo(np.int64).max
 
 
@@ -64,13 +72,53 @@ class BytePairVocabulary:
         self.ranks = np.argsort(keys, kind="stable")
         self.keys, self.merged = keys[self.ranks], merged[self.ranks]
 
+    @cached_property
+    def merges(self) -> dict[int, tuple[int, int]]:
+        """Rank and merged symbol of each pair key, for words that are merged pair by pair."""
+        return dict(zip(self.keys.tolist(), zip(self.ranks.tolist(), self.merged.tolist())))
+
+
+def encode_long_word(vocabulary: BytePairVocabulary, word: bytes) -> np.ndarray:
+    """The symbols of one word, in time that grows with its length alone (and the heap's logarithm)."""
+    merges, size, end = vocabulary.merges, vocabulary.size, len(word)
+    symbols = vocabulary.of_byte[np.frombuffer(word, np.uint8)].tolist()
+    after, before = list(range(1, end + 1)), list(range(-1, end - 1))
+
+    def pair(at: int) -> tuple[int, int] | None:
+        """Rank and result of the symbol at ``at`` with the next one; merged symbols are -1 and have none."""
+        there = after[at]
+        return merges.get(symbols[at] * size + symbols[there]) if there < end and symbols[at] >= 0 else None
+
+    # By rank, then from the left.
+    waiting = [(found[0], at) for at in range(end) if (found := pair(at))]
+    heapify(waiting)
+    while waiting:
+        rank, at = heappop(waiting)
+        found = pair(at)
+        if found is None or found[0] != rank:
+            continue
+        gone = after[at]
+        symbols[at], symbols[gone] = found[1], -1
+        after[at] = after[gone]
+        if after[at] < end:
+            before[after[at]] = at
+        for start in (before[at], at):
+            if start >= 0 and (found := pair(start)):
+                heappush(waiting, (found[0], start))
+    return np.array([s for s in symbols if s >= 0], np.int64)
+
 
 def encode_words(vocabulary: BytePairVocabulary, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The symbols of all words in one array, and where each word starts in it (one more entry for the end)."""
+    done: list[tuple[np.ndarray, np.ndarray]] = []
+    for number, word in enumerate(words):
+        if len(word) > LONG:
+            long = encode_long_word(vocabulary, word)
+            done.append((np.full(long.size, number), long))
+    words = [word if len(word) <= LONG else b"" for word in words]
     lengths = np.fromiter(map(len, words), np.int64, len(words))
     symbols = vocabulary.of_byte[np.frombuffer(b"".join(words), np.uint8)]
     owner = np.repeat(np.arange(len(words)), lengths)
-    done: list[tuple[np.ndarray, np.ndarray]] = []
     while symbols.size:
         pairs = symbols[:-1] * vocabulary.size + symbols[1:]
         at = np.minimum(np.searchsorted(vocabulary.keys, pairs), vocabulary.keys.size - 1)

@@ -1,6 +1,7 @@
 """Toxicity, web addresses, benchmark passages and BPE: held-out accuracy, brute force and exact round trips."""
 
 import os
+import random
 
 import numpy as np
 import pytest
@@ -165,3 +166,14 @@ def test_a_full_cache_of_words_changes_nothing(monkeypatch):
     texts = ["one two three four", "two five six", "one two"]
     expected = [Tokenizer.from_file(TOKENIZER).encode(t, add_special_tokens=False).ids for t in texts]
     assert [np.frombuffer(encoder.encode([t])[0], "<u4").tolist() for t in texts] == expected
+
+
+def test_long_words_are_merged_like_short_ones(monkeypatch):
+    tokenizer, vocabulary = Tokenizer.from_file(TOKENIZER), bpe.BytePairVocabulary(TOKENIZER)
+    rng = random.Random(5)
+    make = lambda letters, size: "".join(rng.choices(letters, k=size))
+    words = [make("etaoinshr", 20_000), "a" * 3_001, make("th\u00e9\u6e2c", 900), make("0123456789", 1_500), "x", ""]
+    for limit, texts in ((bpe.LONG, words), (2, [make("aetin h", n % 40) for n in range(400)])):
+        monkeypatch.setattr(bpe, "LONG", limit)
+        ids = bpe.Encoder(vocabulary).encode(texts)
+        assert [np.frombuffer(i, "<u4").tolist() for i in ids] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
