@@ -15,7 +15,8 @@ reaches the bound is verified by a banded alignment.  Of an item's bands, the on
 with the most shared Q-grams comes first, and the others only if that one fails.
 
 The benchmark's passages go to every task in blocks of at most ``BLOCK``
-characters in all, one scan for each block, so what is sent never grows with its size.
+characters in all, one scan for each block.  A task holds all blocks at once, so its
+memory grows with the benchmark, not with the documents.
 """
 
 from __future__ import annotations
