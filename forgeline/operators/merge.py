@@ -58,9 +58,9 @@ class KeyedTable:
     def _write(self, rows: DataFrame, buckets: int) -> tuple[Part, ...]:
         return self.files.write(rows, F.concat(F.lit(f"{buckets}-"), key_bucket(F.col(self.key), buckets)))
 
-    def create(self, rows: DataFrame) -> "KeyedTable":
-        """Make ``rows`` the whole table, replacing anything there."""
-        self.files.commit(rows.schema, self._write(rows, self.buckets), {"buckets": self.buckets})
+    def create(self, rows: DataFrame, notes: dict | None = None) -> "KeyedTable":
+        """Make ``rows`` the whole table, replacing anything there.  ``notes`` are kept with the version."""
+        self.files.commit(rows.schema, self._write(rows, self.buckets), {**(notes or {}), "buckets": self.buckets})
         return self
 
     def _newest(self, rows: DataFrame, version: Version) -> DataFrame:
@@ -83,7 +83,7 @@ class KeyedTable:
         stored = self.files.read(version, lambda p: p.name == ADDED or holds(p, buckets, touched))
         return self._newest(stored.join(keys.select(self.key).distinct(), self.key, "left_semi"), version)
 
-    def _replace(self, version: Version, keys: DataFrame, changed) -> None:
+    def _replace(self, version: Version, keys: DataFrame, changed, notes: dict | None = None) -> None:
         """Write the buckets of ``keys`` anew, with the rows that ``changed`` makes of theirs."""
         buckets = version.notes["buckets"]
         while sum(p.rows for p in version.parts) > buckets * BUCKET_ROWS:
@@ -92,13 +92,14 @@ class KeyedTable:
         old = {p for p in version.parts if p.name != ADDED and holds(p, buckets, touched)}
         written = self._write(changed(self.files.read(version, old.__contains__)), buckets)
         stay = [p for p in version.parts if p not in old and p.name != ADDED]
-        self.files.commit(version.schema, [*stay, *written], {"buckets": buckets}, after=version.number)
+        notes = {**version.notes, **(notes or {}), "buckets": buckets}
+        self.files.commit(version.schema, [*stay, *written], notes, after=version.number)
 
-    def merge(self, upserts: DataFrame, deletes: DataFrame | None = None, written: bool = False) -> "KeyedTable":
+    def merge(self, upserts: DataFrame, deletes: DataFrame | None = None, notes: dict | None = None) -> "KeyedTable":
         """Replace or insert the rows of ``upserts`` and delete the keys in ``deletes``.
 
-        ``upserts`` has the table's columns and at most one row per key; ``deletes`` has the key.  They are read
-        several times, so they are written first unless ``written`` says that they come from files.
+        ``upserts`` has the table's columns and at most one row per key; ``deletes`` has the key, and loses
+        against ``upserts``.  ``notes`` are kept with the new version, next to those of the last one.
         """
         self.settle()
         version = self.files.current()
@@ -107,14 +108,15 @@ class KeyedTable:
         if deletes is not None:
             changes = changes.unionByName(deletes.select(self.key, F.lit(True).alias(GONE)), allowMissingColumns=True)
         with removed_afterwards(self.spark, f"{self.path}/changes") as folder:
-            if not written:
-                changes.write.parquet(folder)
-                changes = self.spark.read.schema(changes.schema).parquet(folder)
+            # They are read several times.
+            changes.write.parquet(folder)
+            changes = self.spark.read.schema(changes.schema).parquet(folder)
             keys = changes.select(self.key).distinct()
             self._replace(
                 version,
                 keys,
                 lambda stored: stored.join(keys, self.key, "left_anti").select(*columns).unionByName(changes.where(~F.col(GONE)).drop(GONE)),
+                notes,
             )
         return self
 

@@ -62,7 +62,10 @@ class VersionedTable:
 
     def current(self) -> Version:
         """The newest version."""
-        number = self._last()
+        return self.version(self._last())
+
+    def version(self, number: int) -> Version:
+        """The table as it was after write ``number``."""
         fs, path = file_system(self.spark, f"{self.path}/versions/{number:010d}.json")
         stream = fs.open(path)
         try:

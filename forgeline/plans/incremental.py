@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from forgeline.functions.time import collect_instant, utc_instant
 from forgeline.operators.dedup import latest_per_key
 from forgeline.operators.merge import DEFAULT_BUCKETS, KeyedTable
+from forgeline.operators.tallies import TIMES, Tally, differences
 from forgeline.plans import marts
 from forgeline.plans.staging import (
     repository_order,
@@ -26,7 +27,7 @@ from forgeline.plans.staging import (
     stg_pull_requests,
     stg_repositories,
 )
-from forgeline.session import run_folder
+from forgeline.session import removed_afterwards, run_folder
 from forgeline.sources.tables import Bronze
 
 
@@ -95,6 +96,13 @@ class StagingTables:
     def merge_pull_requests(self, changes: DataFrame) -> None:
         self.pull_requests.merge(stg_pull_requests(changes))
 
+    def merge(self, changes: Bronze) -> "StagingTables":
+        """Merge new rows of all three logs."""
+        self.merge_repositories(changes.raw_repositories)
+        self.merge_commits(changes.raw_commits)
+        self.merge_pull_requests(changes.raw_pull_requests)
+        return self
+
 
 def _upsert_job(spark: SparkSession, tables_dir: str, cutoff, entity: str, merges: int = 1) -> DataFrame:
     bronze = Bronze.read(spark, tables_dir)
@@ -129,80 +137,99 @@ def upsert_stg_pull_requests_job(spark: SparkSession, tables_dir: str, cutoff=No
 
 # ------------------------------------------------------------------ the mart
 
-def _mart_rows(stg_repos: DataFrame, stg_commits_df: DataFrame, stg_prs_df: DataFrame, as_of) -> DataFrame:
-    return marts.mart_repository_overview(
-        marts.dim_repositories(stg_repos),
-        marts.fct_commits(stg_commits_df, stg_repos),
-        marts.fct_pull_requests(stg_prs_df, stg_repos),
-        as_of,
+def commit_values(stg_commits_df: DataFrame) -> DataFrame:
+    """What the mart needs to know of a commit."""
+    return stg_commits_df.select("repo_name", "author_name", "commit_date")
+
+
+def pull_request_values(stg_prs_df: DataFrame) -> DataFrame:
+    """What the mart needs to know of a pull request."""
+    hours = marts.resolution_hours(F.col("created_at"), F.col("merged_at"), F.col("closed_at"))
+    return stg_prs_df.select("repo_name", "state", "is_merged", hours.alias("hours"))
+
+
+def commit_rollup(counts: DataFrame, repositories: DataFrame) -> DataFrame:
+    """``marts.commit_rollup`` from counted values."""
+    return counts.join(repositories.select("repo_name", "repo_id"), "repo_name").groupBy("repo_id").agg(
+        F.sum(TIMES).alias("total_commits"),
+        F.count_distinct("author_name").alias("distinct_committers"),
+        F.min("commit_date").alias("earliest_commit"),
+        F.max("commit_date").alias("latest_commit"),
     )
 
 
-def _in(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
-    return df.join(keys.select(column).distinct(), column, "left_semi")
+def pull_request_rollup(counts: DataFrame, repositories: DataFrame) -> DataFrame:
+    """``marts.pull_request_rollup`` from counted values."""
+    return counts.join(repositories.select("repo_name", "repo_id"), "repo_name").groupBy("repo_id").agg(
+        F.sum(TIMES).alias("total_prs"),
+        F.sum(F.when(F.col("is_merged"), F.col(TIMES))).alias("merged_prs_count"),
+        F.sum(F.when(F.col("state") == "open", F.col(TIMES))).alias("open_prs_count"),
+        F.sum(F.col("hours") * F.col(TIMES)).alias("resolution_hours_sum"),
+        F.coalesce(F.sum(F.when(F.col("hours").isNotNull(), F.col(TIMES))), F.lit(0)).alias("resolution_hours_count"),
+    )
+
 
+class StoredMart:
+    """The repository mart as a stored table that follows the staging tables of ``store``.
 
-def refresh_mart(spark: SparkSession, store: StagingTables, mart: KeyedTable, changes: Bronze, scratch: str, as_of=None) -> None:
-    """Apply bronze changes to staging, then recompute only the mart rows they affect.
+    Commits and pull requests are counted per repository name in two tallies, so that what changed in staging
+    is added and taken back there, and no staged row of an unchanged file is read again.  A mart row depends on
+    its repository's staged row and on the counts under every name with the same repository id.  Only rows for
+    which one of these changed are replaced.
 
-    A mart row depends on its repository's staged row and on every commit and
-    PR under any name mapped to the same repository id.  So the affected rows
-    are those whose name was touched by a change (repository, commit or PR,
-    old or new name) and those whose id - before or after the change - is the
-    id of a touched name.  Only those are recomputed and replaced.
+    The mart notes which versions it was made from.  A refresh that is stopped at any step is simply done again.
     """
-    def materialise(df: DataFrame, name: str) -> DataFrame:
-        df.write.mode("overwrite").parquet(f"{scratch}/{name}")
-        return spark.read.parquet(f"{scratch}/{name}")
-
-    commit_changes = materialise(stg_commits(changes.raw_commits), "commit_changes")
-    pr_changes = materialise(stg_pull_requests(changes.raw_pull_requests), "pr_changes")
-    upserts, deletes = repository_changes(changes.raw_repositories)
-    repo_upserts = materialise(upserts, "repo_upserts")
-    repo_deletes = materialise(deletes, "repo_deletes")
-
-    touched_names = (
-        repo_upserts.select("repo_name")
-        .unionByName(repo_deletes.select("repo_name"))
-        .unionByName(commit_changes.select("repo_name"))
-        .unionByName(pr_changes.select("repo_name"))
-        .unionByName(store.commits.lookup(commit_changes).select("repo_name"))
-        .unionByName(store.pull_requests.lookup(pr_changes).select("repo_name"))
-        .distinct()
-    )
-    old_ids = store.repositories.lookup(touched_names).select("repo_id")
-    touched_names.write.mode("overwrite").parquet(scratch + "/touched_names")
-    old_ids.write.mode("overwrite").parquet(scratch + "/old_ids")
-    touched_names = spark.read.parquet(scratch + "/touched_names")
-
-    store.repositories.merge(repo_upserts, repo_deletes, written=True)
-    store.commits.merge(commit_changes, written=True)
-    store.pull_requests.merge(pr_changes, written=True)
-
-    new_repos = store.repositories.read()
-    affected_ids = (
-        spark.read.parquet(scratch + "/old_ids")
-        .unionByName(_in(new_repos, touched_names, "repo_name").select("repo_id"))
-        .distinct()
-    )
-    affected_ids.write.mode("overwrite").parquet(scratch + "/affected_ids")
-    affected_ids = spark.read.parquet(scratch + "/affected_ids")
-
-    repos_in_scope = _in(new_repos, affected_ids, "repo_id")
-    names_in_scope = repos_in_scope.select("repo_name")
-    recomputed = _mart_rows(
-        repos_in_scope.unionByName(_in(new_repos, touched_names, "repo_name")).distinct(),
-        _in(store.commits.read(), names_in_scope, "repo_name"),
-        _in(store.pull_requests.read(), names_in_scope, "repo_name"),
-        as_of,
-    )
-    old_mart = mart.read()
-    stale = (
-        _in(old_mart, affected_ids, "repo_id").select("repo_name")
-        .unionByName(_in(old_mart, touched_names, "repo_name").select("repo_name"))
-        .distinct()
-    )
-    mart.merge(recomputed, stale)
+
+    def __init__(self, spark: SparkSession, folder: str, store: StagingTables, buckets: int = DEFAULT_BUCKETS):
+        self.spark, self.folder, self.store = spark, folder.rstrip("/"), store
+        self.table = KeyedTable(spark, self.folder + "/mart_repository_overview", "repo_name", buckets)
+        self.commits = Tally(spark, self.folder + "/commit_counts", store.commits.files, commit_values, "repo_name", buckets)
+        self.pull_requests = Tally(
+            spark, self.folder + "/pull_request_counts", store.pull_requests.files, pull_request_values, "repo_name", buckets
+        )
+
+    def read(self) -> DataFrame:
+        return self.table.read().select(*marts.MART_COLUMNS)
+
+    def _rows(self, repositories: DataFrame, keys: DataFrame | None, as_of) -> DataFrame:
+        return marts.attach_rollups(
+            marts.dim_repositories(repositories),
+            commit_rollup(self.commits.read(keys), repositories),
+            pull_request_rollup(self.pull_requests.read(keys), repositories),
+            as_of,
+        )
+
+    def refresh(self, as_of=None) -> "StoredMart":
+        """Bring the mart up to date with the staging tables, or make it if there is none."""
+        now = {"repositories": self.store.repositories.files.current(), "commits": self.commits.follow(), "pull_requests": self.pull_requests.follow()}
+        made_from = {name: version.number for name, version in now.items()}
+        repositories = self.store.repositories.read()
+        if not self.table.exists():
+            self.table.create(self._rows(repositories, None, as_of), made_from)
+            return self
+        last = self.table.files.current().notes
+        if all(last[name] == number for name, number in made_from.items()):
+            return self
+
+        snapshots = differences(
+            self.store.repositories.files, last["repositories"], now["repositories"],
+            lambda rows: rows.drop("staged_at").withColumn(TIMES, F.lit(1)),
+        )
+        changed = snapshots.select("repo_name", "repo_id")
+        for tally, name in ((self.commits, "commits"), (self.pull_requests, "pull_requests")):
+            counts = differences(tally.files, last[name], now[name])
+            changed = changed.unionByName(counts.select("repo_name"), allowMissingColumns=True)
+        with removed_afterwards(self.spark, self.folder + "/changes") as folder:
+            changed = self._written(changed.distinct(), folder + "/changed")
+            # A changed name's row depends on its id, and so do the rows of all other names with that id, old or new.
+            ids = changed.select("repo_id").unionByName(repositories.join(changed, "repo_name", "left_semi").select("repo_id"))
+            affected = self._written(repositories.join(ids, "repo_id", "left_semi"), folder + "/affected")
+            self.table.merge(self._rows(affected, affected, as_of), changed.select("repo_name").distinct(), made_from)
+        return self
+
+    def _written(self, rows: DataFrame, folder: str) -> DataFrame:
+        rows.write.parquet(folder)
+        return self.spark.read.schema(rows.schema).parquet(folder)
 
 
 def refresh_mart_incrementally_job(spark: SparkSession, tables_dir: str, cutoff=None, as_of=None) -> DataFrame:
@@ -211,9 +238,6 @@ def refresh_mart_incrementally_job(spark: SparkSession, tables_dir: str, cutoff=
     cutoff = cutoff if cutoff is not None else midpoint_load_time(bronze.raw_commits)
     folder = run_folder(spark, "refresh_mart")
     store = StagingTables(spark, folder + "/staging").create(bronze.restrict(F.col("ingested_at") <= utc_instant(cutoff)))
-    mart = KeyedTable(spark, folder + "/mart_repository_overview", "repo_name")
-    mart.create(_mart_rows(store.repositories.read(), store.commits.read(), store.pull_requests.read(), as_of))
-    changes = bronze.restrict(F.col("ingested_at") > utc_instant(cutoff))
-    refresh_mart(spark, store, mart, changes, folder + "/_refresh", as_of)
-    return mart.read().select(*marts.MART_COLUMNS)
-
+    mart = StoredMart(spark, folder, store).refresh(as_of)
+    store.merge(bronze.restrict(F.col("ingested_at") > utc_instant(cutoff)))
+    return mart.refresh(as_of).read()
