@@ -15,8 +15,8 @@ reaches the bound is verified by a banded alignment.  Of an item's bands, the on
 with the most shared Q-grams comes first, and the others only if that one fails.
 
 The benchmark's passages go to every task in blocks of at most ``BLOCK``
-characters in all, one scan for each block.  A task holds all blocks at once, so its
-memory grows with the benchmark, not with the documents.
+characters in all, one scan for each block.  What is found is written before the next
+block starts, so a task holds one block, however large the benchmark is.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from forgeline.llm.batches import bound_batches
+from forgeline.session import ensure_checkpoint_dir
 
 Q = 8
 PASSAGE = 160
@@ -233,7 +234,10 @@ def benchmark_matches(
     items = StructField("benchmark_items", ArrayType(benchmark.schema[item_col].dataType))
     none = F.array().cast(items.dataType)
     spark, found = bound_batches(docs.sparkSession), docs.withColumn(items.name, none)
-    for index in benchmark_blocks(benchmark, item_col, item_text_col):
+    for n, index in enumerate(benchmark_blocks(benchmark, item_col, item_text_col)):
+        if n:
+            ensure_checkpoint_dir(spark)
+            found = found.checkpoint()
         found = found.mapInArrow(scanner(spark.sparkContext.broadcast(index), docs.columns.index(text_col)), found.schema)
     return found
 

@@ -124,6 +124,16 @@ def test_short_items_are_found_whole_and_unedited(spark):
     assert [r.benchmark_items for r in found.orderBy("doc_id").collect()] == [[1], [], [2], [3]]
 
 
+def test_blocks_of_a_benchmark_are_looked_for_one_after_the_other(spark, monkeypatch):
+    monkeypatch.setattr(contamination, "BLOCK", 1)
+    items = [text_of(i, 200) for i in range(20, 23)]
+    texts = [items[2] + " and " + items[0], None, items[1], text_of(30, 400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
+    found = contamination.benchmark_matches(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert found._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    assert [r.benchmark_items for r in found.orderBy("doc_id").collect()] == [[0, 2], [], [1], []]
+
+
 def slow_edit_distance(passage, region):
     row = [0] * (len(region) + 1)
     for i, a in enumerate(passage, 1):
