@@ -130,3 +130,33 @@ def test_repeated_passages_are_found_and_others_left_alone(spark):
     assert (row.source_doc_id, row.source_first_word, row.source_last_word) == (0, 200, 279)
     assert row.similarity >= 0.8
     assert passage_dedup.repeated_passages(table.limit(0)).count() == 0
+
+
+def test_no_exact_repeat_is_missed(spark):
+    # Made-up texts out of a few pieces of 10 to 70 words, so that many share parts of a passage and few all of it.
+    dice = np.random.default_rng(8)
+    pieces = [words(100 + i, dice.integers(10, 70)) for i in range(25)] + [["la"] * 60, words(99, 7) * 12]
+    texts = [[w for i in dice.integers(0, len(pieces), 6) for w in pieces[i]] for _ in range(120)]
+    phrase = words(7, 40)
+    for pair in range(40):
+        passage = words(1000 + pair, 10) + phrase + words(2000 + pair, 10)
+        texts += [words(3000 + 2 * pair + i, 50) + passage + words(5000 + 2 * pair + i, 50) for i in range(2)]
+    texts += [texts[5], texts[5], words(9, 49), words(9, 49)]
+    table = spark.createDataFrame([(i, " \n".join(t)) for i, t in enumerate(texts)], DOCS).repartition(5)
+    covered = [set() for _ in texts]
+    for row in passage_dedup.repeated_passages(table).collect():
+        assert row.source_doc_id < row.doc_id
+        covered[row.doc_id].update(range(row.first_word, row.last_word + 1))
+    known = set()
+    for doc, text in enumerate(texts):
+        runs = [tuple(text[i : i + 50]) for i in range(len(text) - 49)]
+        assert not {w for i, run in enumerate(runs) if run in known for w in range(i, i + 50)} - covered[doc]
+        known.update(runs)
+
+
+def test_an_edit_anywhere_in_a_passage_leaves_it_similar():
+    source = [w.encode() for w in words(1, 60)]
+    for place in range(5, 55):
+        own = [*source[:place], b"edited", *source[place + 1 :]]
+        ((first, last, low, high, similarity),) = passage_dedup.shared_passages(own, source)
+        assert (first, last, low, high) == (0, 59, 0, 59) and similarity >= 0.8
