@@ -8,12 +8,15 @@ with the next word.  A group of equal ones is a phrase and its size the count,
 so groups that are too small for the least count are dropped unsorted, and the
 sort ends at the longest phrase.
 
-Before that, suffixes are sent to tasks by their leading words, equal ones of a
-task as one row: by two words, and after a pair that very many share by three.  Only those go that can hold a frequent phrase: every word
-and pair of words in one is frequent too.  Which are is sent to the tasks as a
-bit map of fixed size; a pair that passes by chance fails in the sort.
-
-Words are known by a 64-bit hash of language and word.
+Pairs of words are counted by themselves.  Suffixes are sent to tasks by their
+first three words, equal ones of a task as one row, and only as far as they can
+be a frequent phrase: all pairs in one are frequent, and so is its place in a
+table of counts.  Phrases share places there by their hash, so a rare one can
+pass and then fails in the sort, but no frequent one is missed.  Which words,
+pairs and places are frequent is sent to the tasks as bit maps.  If a corpus
+outgrows the table, more rare phrases pass; the result stays the same.
+
+Words are known by a 64-bit hash of language and word, pairs by a hash of both.
 """
 
 from __future__ import annotations
@@ -31,12 +34,14 @@ from forgeline.llm.batches import bound_batches
 from forgeline.session import run_folder
 
 LONGEST = 5
-#: The most leading words that decide where a suffix is sorted; counts of shorter phrases are added up afterwards.
+#: The leading words that decide where a suffix is sorted.
 ROUTED = 3
-#: Pairs that make up more than one in so many of all pairs are split by their third word.
-SPLIT = 2**14
 #: Bits of the map of frequent words or pairs, as a power of two.
 MAP_BITS = 24
+#: The table of counts has this many places for each phrase that could be frequent, and at most two to the power of ``TABLE_BITS``.
+ROOM, TABLE_BITS = 16, 26
+#: Places of the table that are added up together.
+BLOCK = 2**12
 #: Different words that a task counts or whose hashes it keeps, and words that one step handles together.
 KEPT, STEP = 400_000, 1_000_000
 #: Suffixes that one task sorts on average, equal ones of a task counted each time.
@@ -79,9 +84,9 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield counted()
 
 
-def slots(keys: np.ndarray) -> np.ndarray:
-    """Each key's bit in the map."""
-    return keys.view(np.uint64) >> np.uint64(64 - MAP_BITS)
+def slots(keys: np.ndarray, bits: int = MAP_BITS) -> np.ndarray:
+    """Each key's place in a map or table of two to the power of ``bits``."""
+    return keys.view(np.uint64) >> np.uint64(64 - bits)
 
 
 def bit_map(keys: DataFrame) -> np.ndarray:
@@ -126,45 +131,106 @@ def frequent_keys(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> It
     yield np.concatenate([*keys, np.zeros(1, np.int64)])
 
 
-def pair_keys(keys: np.ndarray) -> np.ndarray:
-    """A hash of each word and the next; different pairs may share it, which only makes them seem more frequent."""
-    mixed = (keys[:-1].view(np.uint64) ^ np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xC2B2AE3D27D4EB4F) + keys[1:].view(np.uint64)
+def pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """A hash of each key on the left and the one on the right."""
+    mixed = (left.view(np.uint64) ^ np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xC2B2AE3D27D4EB4F) + right.view(np.uint64)
     mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
     return (mixed ^ mixed >> np.uint64(29)).view(np.int64)
 
 
 def count_pairs(batches: Iterator[pa.RecordBatch], words: np.ndarray) -> Iterator[pa.RecordBatch]:
     for keys in frequent_keys(batches, words):
-        pairs, n = np.unique(pair_keys(keys)[(keys[:-1] != 0) & (keys[1:] != 0)], return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], names=["key", "n"])
+        at = np.flatnonzero((keys[:-1] != 0) & (keys[1:] != 0))
+        pairs = pair_keys(keys[at], keys[at + 1])
+        order = np.argsort(pairs)
+        pairs = pairs[order]
+        starts = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1])[: at.size])
+        at, n = at[order[starts]], np.diff(np.append(starts, order.size))
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (keys[at], keys[at + 1], n)], names=["first", "second", "n"])
+
+
+def key_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        first, second = (batch.column(c).to_numpy() for c in ("first", "second"))
+        yield pa.RecordBatch.from_arrays([pa.array(pair_keys(first, second))], names=["key"])
+
+
+def possible_phrases(keys: np.ndarray, pairs: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For 3 words up to ``LONGEST``: a hash of so many words from each place on, and whether all pairs in them are frequent."""
+    phrases = pair_keys(keys[:-1], keys[1:])
+    frequent = possible = (keys[:-1] != 0) & (keys[1:] != 0) & pairs[slots(phrases)]
+    for length in range(3, LONGEST + 1):
+        phrases, possible = pair_keys(phrases[:-1], keys[length - 1 :]), possible[:-1] & frequent[length - 2 :]
+        yield phrases, possible
+
+
+def count_phrases(batches: Iterator[pa.RecordBatch], words: np.ndarray, pairs: np.ndarray, bits: int) -> Iterator[pa.RecordBatch]:
+    """The table of counts of a task's phrases of three words or more, in blocks; counts end at 255."""
+    counts = np.zeros(2**bits, np.uint8)
+    for keys in frequent_keys(batches, words):
+        for phrases, possible in possible_phrases(keys, pairs):
+            at, n = np.unique(slots(phrases[possible], bits), return_counts=True)
+            counts[at] = np.minimum(counts[at] + n, 255)
+    blocks = counts.reshape(-1, BLOCK)
+    at = np.flatnonzero(blocks.any(axis=1))
+    yield pa.RecordBatch.from_arrays([pa.array(at), pa.array([blocks[i].tobytes() for i in at], pa.binary())], names=["at", "counts"])
+
+
+def frequent_places(block: pa.Table, least: int) -> pa.Table:
+    """One bit for each place of a block: whether the counts of all tasks reach ``least`` together."""
+    total = np.zeros(BLOCK, np.int64)
+    for counts in block["counts"]:
+        total += np.frombuffer(counts.as_buffer(), np.uint8)
+    return pa.table({"at": block["at"][:1], "bits": pa.array([np.packbits(total >= min(least, 255)).tobytes()], pa.binary())})
+
+
+def table_map(counts: DataFrame, least: int, bits: int) -> np.ndarray:
+    """Which places of the table of counts are frequent; at most 8 MB are gathered."""
+    rows = counts.groupBy("at").applyInArrow(lambda block: frequent_places(block, least), "at long, bits binary").toArrow()
+    found = np.zeros((2**bits // BLOCK, BLOCK // 8), np.uint8)
+    for at, places in zip(rows["at"].to_pylist(), rows["bits"].to_pylist()):
+        found[at] = np.frombuffer(places, np.uint8)
+    return np.unpackbits(found).astype(bool)
+
+
+def join_equal(rows: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different columns of ``rows``, and the sums of their ``n``."""
+    order = np.lexsort(rows)
+    rows, n = rows[:, order], n[order]
+    starts = np.flatnonzero(np.append(True, (rows[:, 1:] != rows[:, :-1]).any(axis=0))[: n.size])
+    return rows[:, starts], np.add.reduceat(n, starts) if n.size else n
 
 
 def point_to_suffixes(
-    batches: Iterator[pa.RecordBatch], words: np.ndarray, pairs: np.ndarray, hot: np.ndarray, parts: np.ndarray
+    batches: Iterator[pa.RecordBatch], words: np.ndarray, pairs: np.ndarray, table: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    """The first words of all suffixes that start with a frequent pair, 0 after the last frequent one, and how many are equal.
+    """The first words of all suffixes as far as they can be a frequent phrase of three or more, then 0, and how many are equal.
 
-    ``route`` is the same for suffixes that are sorted together; those of the pairs in ``hot`` (in order) have ``parts`` routes.
+    ``route`` is the same for suffixes that are sorted together.
     """
+    bits = table.size.bit_length() - 1
+    waiting: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def joined() -> pa.RecordBatch:
+        rows, n = join_equal(*(np.concatenate(x, axis=-1) for x in zip(*waiting)))
+        waiting.clear()
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in (*rows, n)], names=["route", *SUFFIX, "n"])
+
     for keys in frequent_keys(batches, words):
-        goes_on = np.append((keys[:-1] != 0) & (keys[1:] != 0) & pairs[slots(pair_keys(keys))], np.zeros(LONGEST, bool))
-        starts = np.flatnonzero(goes_on)
-        suffixes, on = [keys[starts]], np.ones(starts.size, bool)
-        for i in range(1, LONGEST):
-            on &= goes_on[starts + i - 1]
-            suffixes.append(np.where(on, keys[np.minimum(starts + i, keys.size - 1)], 0))
-        order = np.lexsort(suffixes)
-        suffixes = [s[order] for s in suffixes]
-        first = np.append(True, np.logical_or.reduce([s[1:] != s[:-1] for s in suffixes]))[: order.size]
-        at = np.flatnonzero(first)
-        suffixes = [s[at] for s in suffixes]
-        route = pair_keys(np.stack(suffixes[:2], axis=1).ravel())[::2]
-        if hot.size:
-            place = np.minimum(np.searchsorted(hot, route), hot.size - 1)
-            part = suffixes[2].view(np.uint64) % np.where(hot[place] == route, parts[place], 1).astype(np.uint64)
-            route = route + part.astype(np.int64)
-        columns = [pa.array(c) for c in (route, *suffixes, np.diff(np.append(at, order.size)))]
-        yield pa.RecordBatch.from_arrays(columns, names=["route", *SUFFIX, "n"])
+        suffixes, starts = [], np.zeros(0, np.int64)
+        for length, (phrases, possible) in enumerate(possible_phrases(keys, pairs), ROUTED):
+            frequent = np.append(possible & table[slots(phrases, bits)], np.zeros(length - 1, bool))
+            if length == ROUTED:
+                starts = np.flatnonzero(frequent)
+                suffixes, on = [phrases[starts], *(keys[starts + i] for i in range(ROUTED))], np.ones(starts.size, bool)
+            else:
+                on &= frequent[starts]
+                suffixes.append(np.where(on, keys[np.minimum(starts + length - 1, keys.size - 1)], 0))
+        waiting.append(join_equal(np.stack(suffixes), np.ones(starts.size, np.int64)))
+        if sum(n.size for _, n in waiting) > STEP:
+            yield joined()
+    if waiting:
+        yield joined()
 
 
 def equal_groups(suffixes: np.ndarray, n: np.ndarray, least: int, whole: int = 1) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
@@ -204,10 +270,10 @@ def equal_groups(suffixes: np.ndarray, n: np.ndarray, least: int, whole: int = 1
 
 
 def sort_suffixes(table: pa.Table, least: int) -> pa.Table:
-    """``phrase`` (keys of its words) and ``n`` of the phrases that the suffixes of one route start with."""
+    """``phrase`` (keys of its words) and ``n`` of the phrases of three words or more that the suffixes of one task start with."""
     suffixes, phrases, counts = np.stack([table[w].to_numpy() for w in SUFFIX]), [], []
     for at, length, n in equal_groups(suffixes, table["n"].to_numpy(), least, ROUTED):
-        if length > 1:
+        if length >= ROUTED:
             offsets = pa.array(np.arange(at.size + 1) * length, pa.int32())
             phrases.append(pa.ListArray.from_arrays(offsets, suffixes[:length, at].T.ravel()))
             counts.append(n)
@@ -232,20 +298,21 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000, lang_col: s
     words, totals = all_words.where(F.col("n") >= least), all_words.groupBy("lang").agg(F.sum("n").alias("n"))
 
     frequent = spark.sparkContext.broadcast(bit_map(words))
-    pairs = texts.mapInArrow(lambda b: count_pairs(b, frequent.value), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    pairs.where(F.col("n") >= least).write.parquet(f"{folder}/pairs")
+    counted = texts.mapInArrow(lambda b: count_pairs(b, frequent.value), "first long, second long, n long")
+    counted.groupBy("first", "second").agg(F.sum("n").alias("n")).where(F.col("n") >= least).write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
     pointers = pairs.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    most = max(pointers // SPLIT, SORTED)
-    # At most ``SPLIT`` pairs.
-    hot = sorted(tuple(r) for r in pairs.where(F.col("n") > most).select("key", F.ceil(F.col("n") / most)).collect())
-    sent = spark.sparkContext.broadcast((bit_map(pairs), *np.array(hot, np.int64).reshape(-1, 2).T))
+
+    joined = spark.sparkContext.broadcast(bit_map(pairs.select("first", "second").mapInArrow(key_pairs, "key long")))
+    bits = min(max(ROOM * pointers // least, BLOCK).bit_length(), TABLE_BITS)
+    counts = texts.mapInArrow(lambda b: count_phrases(b, frequent.value, joined.value, bits), "at long, counts binary")
+    table = spark.sparkContext.broadcast(table_map(counts, least, bits))
     kinds = ", ".join(f"{c} long" for c in ["route", *SUFFIX, "n"])
-    suffixes = texts.mapInArrow(lambda b: point_to_suffixes(b, frequent.value, *sent.value), kinds)
+    suffixes = texts.mapInArrow(lambda b: point_to_suffixes(b, frequent.value, joined.value, table.value), kinds)
     routed = suffixes.groupBy(F.pmod("route", F.lit(pointers // SORTED + 1)).alias("task"))
-    found = routed.applyInArrow(lambda table: sort_suffixes(table, least), "phrase array<long>, n long")
-    found.groupBy("phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least).write.parquet(f"{folder}/phrases")
-    phrases = spark.read.parquet(f"{folder}/phrases")
+    found = routed.applyInArrow(lambda suffixes: sort_suffixes(suffixes, least), "phrase array<long>, n long")
+    found.write.parquet(f"{folder}/phrases")
+    phrases = spark.read.parquet(f"{folder}/phrases").unionByName(pairs.select(F.array("first", "second").alias("phrase"), "n"))
     return rank_phrases(phrases, words, totals, top)
 
 

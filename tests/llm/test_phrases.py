@@ -7,10 +7,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from forgeline.llm import phrases as module
-from forgeline.llm.phrases import LONGEST, collocations, equal_groups
+from forgeline.llm.phrases import LONGEST, MAP_BITS, collocations, count_phrases, equal_groups, point_to_suffixes, table_map
 
 
 def expected(rows: list[tuple], least: int, top: int) -> set[tuple]:
@@ -63,6 +64,20 @@ def test_no_phrases(spark):
     assert collocations(spark.createDataFrame([], "lang string, text string")).collect() == []
 
 
+def test_rare_phrases_of_frequent_pairs_are_not_sorted(spark):
+    # 40 words in random order: each pair comes about 125 times, each three words about 3 times.
+    dice = random.Random(9)
+    texts = [" ".join(f"w{dice.randrange(40)}" for _ in range(2000)) for _ in range(100)] + ["one two three four. " * 150]
+    batches = [pa.record_batch({"lang": ["en"] * len(texts), "text": pa.array([t.encode() for t in texts])})]
+    every = np.ones(2**MAP_BITS, bool)
+    counts = pa.Table.from_batches(count_phrases(iter(batches), every, every, 22))
+    table = table_map(spark.createDataFrame(counts), 100, 22)
+    sent = pa.Table.from_batches(point_to_suffixes(iter(batches), every, every, table))
+    # What starts at "one" and at "two".
+    assert sent["n"].to_pylist() == [150, 150]
+    assert sorted(sum(row[f"w{i}"] != 0 for i in range(LONGEST)) for row in sent.to_pylist()) == [3, 4]
+
+
 def test_quicksort_counts_beginnings():
     dice = np.random.default_rng(5)
     suffixes = dice.integers(-3, 4, (LONGEST, 3000))
